@@ -152,16 +152,18 @@ def _stream_prefix(source: str) -> str:
 
 
 def stream_fact_landing(spark: SparkSession, folder: str) -> DataFrame:
-    source = f"{folder.rstrip('/')}/fact_docs.parquet"
+    source = f"{folder.rstrip('/')}/fact_docs.parquet*"
     return ST.stream_fact_landing(
-        spark, source, read_table(spark, folder, "facts"), read_table(spark, folder, "companies"), prefix=_stream_prefix(source)
+        spark, source, read_table(spark, folder, "facts"), read_table(spark, folder, "companies"),
+        prefix=_stream_prefix(source), base_path=folder,
     )
 
 
 def stream_filing_landing(spark: SparkSession, folder: str) -> DataFrame:
-    source = f"{folder.rstrip('/')}/submission_docs.parquet"
+    source = f"{folder.rstrip('/')}/submission_docs.parquet*"
     return ST.stream_filing_landing(
-        spark, source, read_table(spark, folder, "filings"), read_table(spark, folder, "companies"), prefix=_stream_prefix(source)
+        spark, source, read_table(spark, folder, "filings"), read_table(spark, folder, "companies"),
+        prefix=_stream_prefix(source), base_path=folder,
     )
 
 

@@ -78,7 +78,8 @@ class LandingStream:
 
     def current(self) -> DataFrame:
         """The maintained table: newest published version, else the base table."""
-        return self.wh.read(self.table_name) or self.base
+        table = self.wh.read(self.table_name)
+        return self.base if table is None else table.select(*self.target.columns)
 
     def _accepted(self) -> DataFrame:
         acc = self.wh.read(self.accepted_name)
@@ -114,16 +115,22 @@ class LandingStream:
         docs_of_changed = new_accepted.join(changed_names, "file_name", "left_semi")
         rows = self.target.flatten(docs_of_changed, self.companies, self.s).select(*self.target.columns)
         rebuilt = U.merge_upsert(self.base.join(changed, "cik", "left_semi"), rows, self.target.key)
-        table = self.current().join(changed, "cik", "left_anti").unionByName(rebuilt.select(*self.target.columns))
+        kept = self.current().join(changed, "cik", "left_anti").select(*self.target.columns)
+        table = kept.unionByName(rebuilt.select(*self.target.columns))
         self.wh.write_published(table, self.table_name, version)
 
-    def run(self, source_path: str, max_files_per_trigger: int = 1) -> DataFrame:
-        """Consume every landed file available now, then return the maintained table."""
-        stream = (
-            self.spark.readStream.schema(schemas.TABLES["fact_docs"])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_path)
+    def run(self, source_path: str, max_files_per_trigger: int = 1, base_path: str | None = None) -> DataFrame:
+        """Consume every landed file available now, then return the maintained table.
+
+        `source_path` is a landing folder or a glob of landed files; when it
+        names files rather than a folder, `base_path` is their folder.
+        """
+        reader = self.spark.readStream.schema(schemas.TABLES["fact_docs"]).option(
+            "maxFilesPerTrigger", max_files_per_trigger
         )
+        if base_path:
+            reader = reader.option("basePath", base_path)
+        stream = reader.parquet(source_path)
         query = (
             stream.writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", self.checkpoint)
@@ -135,14 +142,26 @@ class LandingStream:
 
 
 def stream_fact_landing(
-    spark: SparkSession, source_path: str, facts: DataFrame, companies: DataFrame, warehouse: Warehouse | None = None, prefix: str = "stream"
+    spark: SparkSession,
+    source_path: str,
+    facts: DataFrame,
+    companies: DataFrame,
+    warehouse: Warehouse | None = None,
+    prefix: str = "stream",
+    base_path: str | None = None,
 ) -> DataFrame:
     """Facts kept upserted from company-facts files landing under `source_path`."""
-    return LandingStream(spark, FACTS_TARGET, facts, companies, warehouse, prefix).run(source_path)
+    return LandingStream(spark, FACTS_TARGET, facts, companies, warehouse, prefix).run(source_path, base_path=base_path)
 
 
 def stream_filing_landing(
-    spark: SparkSession, source_path: str, filings: DataFrame, companies: DataFrame, warehouse: Warehouse | None = None, prefix: str = "stream"
+    spark: SparkSession,
+    source_path: str,
+    filings: DataFrame,
+    companies: DataFrame,
+    warehouse: Warehouse | None = None,
+    prefix: str = "stream",
+    base_path: str | None = None,
 ) -> DataFrame:
     """Filings kept upserted from submission files landing under `source_path`."""
-    return LandingStream(spark, FILINGS_TARGET, filings, companies, warehouse, prefix).run(source_path)
+    return LandingStream(spark, FILINGS_TARGET, filings, companies, warehouse, prefix).run(source_path, base_path=base_path)
