@@ -136,12 +136,13 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_credit_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit metrics after today's fact landing, rebuilding only the companies it changed."""
     model = _model(spark, folder, materialise=True)
     return B.incremental_credit_metrics(
         spark,
         model.credit_metrics,
-        read_table(spark, folder, "facts"),
-        model.stage_companies,
+        model.facts,
+        model.companies,
         model.filings,
         read_table(spark, folder, "fact_docs"),
     )
