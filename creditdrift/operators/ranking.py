@@ -277,13 +277,24 @@ def approx_stress_scores(
     return scored.unionByName(rest)
 
 
-def ranking_inputs(fct: DataFrame, filings: DataFrame, metrics: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
-    """Per-company window summary with freshness, eligibility, drift and status (no scores)."""
+def ranking_inputs(
+    fct: DataFrame,
+    filings: DataFrame,
+    metrics: DataFrame,
+    t: Thresholds = DEFAULTS,
+    newest_from: DataFrame | None = None,
+) -> DataFrame:
+    """Per-company window summary with freshness, eligibility, drift and status (no scores).
+
+    `newest_from` is the credit table to take the newest date from when `fct`
+    is a re-partitioned copy (the global maximum needs no partitioning).
+    """
     summary = window_summary(recent_usable(fct, t))
     with_periods = summary.join(latest_filed_periods(filings), "cik", "left").join(
         latest_fact_periods(metrics), "cik", "left"
     )
-    return with_rank_status(with_drift(with_eligibility(with_freshness(with_periods), fct, t)))
+    newest = fct if newest_from is None else newest_from
+    return with_rank_status(with_drift(with_eligibility(with_freshness(with_periods), newest, t)))
 
 
 def stress_ranking(

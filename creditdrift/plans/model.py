@@ -121,7 +121,9 @@ class CreditModel:
 
     @cached_property
     def ranking_inputs(self) -> DataFrame:
-        return R.ranking_inputs(self._fct_by_company, self.stage_filings, self.quarterly_metrics, self.t)
+        return R.ranking_inputs(
+            self._fct_by_company, self.stage_filings, self.quarterly_metrics, self.t, newest_from=self.credit_metrics
+        )
 
     @cached_property
     def stress_ranking(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from conftest import folder
 from oracle import rows_equal
 
-from creditdrift import jobs, schemas
+from creditdrift import jobs
 from creditdrift.plans import build as B
 from creditdrift.plans import ingest as I
 from creditdrift.plans.model import CreditModel
@@ -154,8 +154,9 @@ def test_ranking_does_not_depend_on_partitioning(spark):
 
 
 def test_truncated_document_is_never_parsed(spark):
-    src = folder("sf0.01")
-    docs = read_table(spark, src, "fact_docs")
-    parsed = L.parse_fact_observations(docs.withColumn("file_name", F.regexp_replace("file_name", r"\.tmp$", "")))
-    assert parsed.count() >= 0
-    assert schemas.FACT_COLUMNS[0] == "fact_key"
+    """A document cut off mid-body, under a valid name, gives no rows and is quarantined."""
+    docs = read_table(spark, folder("sf0.01"), "fact_docs").where(F.col("file_name").endswith(".tmp"))
+    docs = docs.withColumn("file_name", F.regexp_replace("file_name", r"\.tmp$", ""))
+    assert docs.count() == 1
+    assert L.parse_fact_observations(docs).count() == 0
+    assert [r.reason for r in L.landed_doc_errors(docs, docs.limit(0)).collect()] == ["unparsable"]
