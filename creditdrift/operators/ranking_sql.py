@@ -1,7 +1,15 @@
 """Reference SQL (DuckDB dialect) for the trend window, flags and ranking."""
 
 from creditdrift.operators.ratios_sql import CREDIT_CTES
-from creditdrift.operators.staging_sql import STAGED_FILINGS_CTE, with_ctes
+from creditdrift.operators.staging_sql import (
+    STAGED_COMPANIES_CTE,
+    STAGED_FILINGS_CTE,
+    TYPED_FACTS_CTE,
+    staged_companies_cte,
+    staged_filings_cte,
+    typed_facts_cte,
+    with_ctes,
+)
 
 USABLE_CTE = """usable AS (
   SELECT quarter_id, cik, ticker, company_name, subsector, period_end, debt_to_ebitda, interest_coverage,
@@ -128,3 +136,13 @@ RANK_STATUS_SQL = with_ctes(RANKING_CTES, "SELECT cik, ticker, rank_status FROM
 STRESS_SCORE_SQL = with_ctes(RANKING_CTES, "SELECT cik, ticker, stress_score FROM ranking")
 STRESS_RANK_SQL = with_ctes(RANKING_CTES, "SELECT cik, ticker, stress_rank FROM ranking")
 STRESS_RANKING_SQL = with_ctes(RANKING_CTES, "SELECT * FROM ranking")
+
+
+def ranking_ctes(facts: str = "facts", companies: str = "companies", filings: str = "filings") -> list[str]:
+    """The whole ranking chain over other relations holding facts, companies and filings."""
+    swap = {
+        TYPED_FACTS_CTE: typed_facts_cte(facts),
+        STAGED_COMPANIES_CTE: staged_companies_cte(companies),
+        STAGED_FILINGS_CTE: staged_filings_cte(filings),
+    }
+    return [swap.get(c, c) for c in RANKING_CTES]

@@ -16,7 +16,9 @@ def with_ctes(ctes: list[str], select: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + select
 
 
-TYPED_FACTS_CTE = """typed_facts AS (
+def typed_facts_cte(source: str = "facts") -> str:
+    """Typed facts read from relation `source`."""
+    return """typed_facts AS (
   SELECT
     concat_ws('|', CAST(cik AS VARCHAR), concept,
               coalesce(strftime(CAST(try_strptime(period_start, '%Y-%m-%d') AS DATE), '%Y-%m-%d'), ''),
@@ -31,9 +33,12 @@ TYPED_FACTS_CTE = """typed_facts AS (
     accn,
     form,
     CAST(filed AS DATE) AS filed
-  FROM facts
+  FROM """ + source + """
 )"""
 
+
+TYPED_FACTS_CTE = typed_facts_cte()
+
 STAGED_FACTS_CTE = """staged_facts AS (
   SELECT fact_id, cik, ticker, concept, period_start, period_end, duration_days, val, accn, form, filed
   FROM (
@@ -54,17 +59,25 @@ FLOW_ROWS_CTE = f"""flow_rows AS (
   WHERE duration_days IS NOT NULL AND concept IN {in_list(FLOW_TAGS)}
 )"""
 
-STAGED_COMPANIES_CTE = """staged_companies AS (
-  SELECT CAST(cik AS BIGINT) AS cik, ticker, name AS company_name, subsector FROM companies
+def staged_companies_cte(source: str = "companies") -> str:
+    return f"""staged_companies AS (
+  SELECT CAST(cik AS BIGINT) AS cik, ticker, name AS company_name, subsector FROM {source}
 )"""
 
-STAGED_FILINGS_CTE = """staged_filings AS (
+
+STAGED_COMPANIES_CTE = staged_companies_cte()
+
+def staged_filings_cte(source: str = "filings") -> str:
+    return """staged_filings AS (
   SELECT filing_key, CAST(cik AS BIGINT) AS cik, ticker, accn, form,
          CAST(filing_date AS DATE) AS filing_date,
          CAST(try_strptime(report_date, '%Y-%m-%d') AS DATE) AS report_date
-  FROM filings
+  FROM """ + source + """
 )"""
 
+
+STAGED_FILINGS_CTE = staged_filings_cte()
+
 FACT_CTES = [TYPED_FACTS_CTE, STAGED_FACTS_CTE, BALANCE_ROWS_CTE, FLOW_ROWS_CTE]
 
 STAGE_COMPANIES_SQL = with_ctes([STAGED_COMPANIES_CTE], "SELECT * FROM staged_companies")

@@ -96,10 +96,13 @@ def daily_refresh(
     wh = warehouse or Warehouse(spark)
     loaded = ingest_run(spark, stored, landing, wh, s)
     built = daily_build(spark, loaded.companies, loaded.facts, loaded.filings, wh, t)
-    stale = Q.freshness_report(built.ranking)
-    for r in stale.collect():
-        log.info("stale %s: window ends %s, filed %s, sec lag %s, metric gap %s",
-                 r.ticker, r.latest_period, r.latest_filed_period, r.is_sec_lag, r.has_metric_gap)
+    report_path = wh.write(Q.freshness_report(built.ranking), "freshness_report", built.model.version)
+    wh.publish(report_path)
+    totals = Q.freshness_totals(built.ranking).first()
+    log.info(
+        "freshness: %d stale (%d SEC lag, %d metric gap); list at %s",
+        totals.stale, totals.sec_lag, totals.metric_gap, report_path,
+    )
     return loaded, built
 
 
@@ -124,5 +127,6 @@ def incremental_credit_metrics(
     merged = U.merge_upsert(facts, batch.select(*facts.columns), "fact_key")
     touched_facts = merged.join(changed, "cik", "left_semi")
     rebuilt = CreditModel(spark, companies, touched_facts, filings, t, materialise=False).credit_metrics
-    kept = credit_metrics.join(changed, "cik", "left_anti")
-    return kept.unionByName(rebuilt.select(*credit_metrics.columns))
+    cols = credit_metrics.columns
+    kept = credit_metrics.join(changed, "cik", "left_anti").select(*cols)
+    return kept.unionByName(rebuilt.select(*cols))

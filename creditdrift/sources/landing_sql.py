@@ -39,7 +39,9 @@ FACT_OBS_CTE = """fact_obs AS (
   FROM fact_concepts WHERE json_type(json_extract(c, '$.units.USD')) = 'ARRAY'
 )"""
 
-FLAT_FACTS_CTE = """flat_facts AS (
+def flat_facts_cte(companies: str = "companies") -> str:
+    """Flattened fact landing, loading only companies of relation `companies`."""
+    return """flat_facts AS (
   SELECT fact_key, cik, ticker, concept, period_start, period_end, val, accn, fy, fp, form, filed, frame FROM (
     SELECT *, row_number() OVER (PARTITION BY fact_key ORDER BY filed DESC, val DESC, ticker DESC) AS pick FROM (
       SELECT concat_ws('|', CAST(o.cik AS VARCHAR), o.concept, coalesce(o.o ->> '$.start', ''), o.o ->> '$.end', o.o ->> '$.accn') AS fact_key,
@@ -48,14 +50,19 @@ FLAT_FACTS_CTE = """flat_facts AS (
         CAST(o.o -> '$.val' AS DOUBLE) AS val, o.o ->> '$.accn' AS accn,
         CAST(o.o -> '$.fy' AS BIGINT) AS fy, o.o ->> '$.fp' AS fp, o.o ->> '$.form' AS form,
         o.o ->> '$.filed' AS filed, o.o ->> '$.frame' AS frame
-      FROM fact_obs o JOIN companies c ON o.cik = c.cik
+      FROM fact_obs o JOIN """ + companies + """ c ON o.cik = c.cik
       WHERE o.o ->> '$.form' IN ('10-K', '10-Q', '10-K/A', '10-Q/A')
         AND (o.o ->> '$.end') IS NOT NULL AND json_type(o.o -> '$.val') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
         AND (o.o ->> '$.accn') IS NOT NULL AND (o.o ->> '$.filed') IS NOT NULL))
   WHERE pick = 1
 )"""
 
-FLAT_FILINGS_CTE = """flat_filings AS (
+
+FLAT_FACTS_CTE = flat_facts_cte()
+
+def flat_filings_cte(companies: str = "companies") -> str:
+    """Flattened filing landing, loading only companies of relation `companies`."""
+    return """flat_filings AS (
   SELECT filing_key, accn, cik, ticker, form, filing_date, report_date FROM (
     SELECT *, row_number() OVER (PARTITION BY filing_key ORDER BY filing_date DESC, report_date DESC, ticker DESC) AS pick FROM (
       SELECT CAST(z.cik AS VARCHAR) || '|' || z.accn AS filing_key, z.accn, z.cik, c.ticker, z.form, z.filing_date, z.report_date
@@ -72,11 +79,14 @@ FLAT_FILINGS_CTE = """flat_filings AS (
                 coalesce(json_array_length(body, '$.filings.recent.form'), 0)) AS n
               FROM submission_doc_newest)
         WHERE n > 0) z
-      JOIN companies c ON z.cik = c.cik
+      JOIN """ + companies + """ c ON z.cik = c.cik
       WHERE z.form IN ('10-K', '10-Q', '10-K/A', '10-Q/A') AND z.accn IS NOT NULL))
   WHERE pick = 1
 )"""
 
+
+FLAT_FILINGS_CTE = flat_filings_cte()
+
 DOC_ERRORS_CTE = """doc_errors AS (
   SELECT source, file_name, landed_at, reason FROM (
     SELECT source, file_name, landed_at,
@@ -115,6 +125,36 @@ UNRESOLVED_TICKERS_SQL = with_ctes(
 FLATTEN_FACTS_SQL = with_ctes(LANDING_CTES, "SELECT * FROM flat_facts")
 FLATTEN_FILINGS_SQL = with_ctes(LANDING_CTES, "SELECT * FROM flat_filings")
 LANDED_DOC_ERRORS_SQL = with_ctes(LANDING_CTES, "SELECT * FROM doc_errors")
+MERGED_FACTS_CTE = """merged_facts AS (
+  SELECT * FROM flat_facts UNION ALL
+  SELECT fact_key, cik, ticker, concept, period_start, period_end, val, accn, fy, fp, form, filed, frame
+  FROM facts WHERE fact_key NOT IN (SELECT fact_key FROM flat_facts)
+)"""
+
+MERGED_FILINGS_CTE = """merged_filings AS (
+  SELECT * FROM flat_filings UNION ALL
+  SELECT filing_key, accn, cik, ticker, form, filing_date, report_date
+  FROM filings WHERE filing_key NOT IN (SELECT filing_key FROM flat_filings)
+)"""
+
+
+def landing_ctes(companies: str = "companies") -> list[str]:
+    """The landing chain, flattening against relation `companies`, with both merged tables."""
+    return [
+        TICKER_MAP_CTE,
+        UNIVERSE_CTE,
+        FACT_DOCS_CTE,
+        SUBMISSION_DOCS_CTE,
+        FACT_CONCEPTS_CTE,
+        FACT_OBS_CTE,
+        flat_facts_cte(companies),
+        flat_filings_cte(companies),
+        DOC_ERRORS_CTE,
+        MERGED_FACTS_CTE,
+        MERGED_FILINGS_CTE,
+    ]
+
+
 MERGE_FACTS_SQL = with_ctes(
     LANDING_CTES,
     "SELECT * FROM flat_facts UNION ALL"

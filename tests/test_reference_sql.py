@@ -23,6 +23,8 @@ SQL_MODULES = [
         "creditdrift.operators.serving_sql",
         "creditdrift.operators.quality_sql",
         "creditdrift.sources.landing_sql",
+        "creditdrift.plans.ingest_sql",
+        "creditdrift.plans.build_sql",
     )
 ]
 
