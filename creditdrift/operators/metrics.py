@@ -330,11 +330,12 @@ def quarterly_metrics(balances: DataFrame, quarters: DataFrame, t: Thresholds =
     )
     total, method = _total_debt_columns(F.col("_best.value"), F.col("_best.method"), t)
     ebitda, ebitda_method = _ebitda()
-    return (
-        spine.withColumn("total_debt", total)
-        .withColumn("debt_method", method)
-        .withColumn("ebitda", ebitda)
-        .withColumn("ebitda_method", ebitda_method)
-        .withColumn("quarter_id", F.concat(F.col("cik").cast("string"), F.lit("|"), iso("period_end")))
-        .select(*METRIC_COLUMNS)
-    )
+    return spine.withColumns(
+        {
+            "total_debt": total,
+            "debt_method": method,
+            "ebitda": ebitda,
+            "ebitda_method": ebitda_method,
+            "quarter_id": F.concat(F.col("cik").cast("string"), F.lit("|"), iso("period_end")),
+        }
+    ).select(*METRIC_COLUMNS)

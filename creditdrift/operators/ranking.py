@@ -153,11 +153,13 @@ def with_freshness(df: DataFrame) -> DataFrame:
     filed = F.col("latest_filed_period")
     facts = F.col("latest_facts_period")
     latest = F.col("latest_period")
-    return (
-        df.withColumn("is_sec_lag", F.coalesce(filed > facts, F.lit(False)))
-        .withColumn("has_metric_gap", F.coalesce(facts > latest, F.lit(False)))
-        .withColumn("is_stale", F.coalesce(filed > latest, F.lit(False)))
-        .withColumn("days_behind_filings", days_between(latest, filed))
+    return df.withColumns(
+        {
+            "is_sec_lag": F.coalesce(filed > facts, F.lit(False)),
+            "has_metric_gap": F.coalesce(facts > latest, F.lit(False)),
+            "is_stale": F.coalesce(filed > latest, F.lit(False)),
+            "days_behind_filings": days_between(latest, filed),
+        }
     )
 
 
@@ -169,18 +171,13 @@ def newest_period(fct: DataFrame) -> DataFrame:
 def with_eligibility(df: DataFrame, fct: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Add is_current and has_enough_history, measured against the newest date in the data."""
     newest = F.broadcast(newest_period(fct))
-    current = days_between("latest_period", "_newest") <= t.max_age_days
-    return (
-        df.crossJoin(newest)
-        .withColumn("is_current", F.coalesce(current, F.lit(False)))
-        .withColumn(
-            "has_enough_history",
-            F.col("is_current")
-            & (F.col("quarters_in_window") >= t.min_quarters)
-            & (days_between("window_start", "latest_period") <= t.max_window_span_days),
-        )
-        .drop("_newest")
+    current = F.coalesce(days_between("latest_period", "_newest") <= t.max_age_days, F.lit(False))
+    enough = (
+        current
+        & (F.col("quarters_in_window") >= t.min_quarters)
+        & (days_between("window_start", "latest_period") <= t.max_window_span_days)
     )
+    return df.crossJoin(newest).withColumns({"is_current": current, "has_enough_history": enough}).drop("_newest")
 
 
 def with_drift(df: DataFrame) -> DataFrame:
@@ -218,8 +215,12 @@ def with_stress_scores(df: DataFrame) -> DataFrame:
     by_raw = Window.partitionBy(elig).orderBy(F.col("_raw").desc())
     return (
         df.withColumn("_raw", raw)
-        .withColumn("stress_score", F.when(elig, _score(F.col("_raw"))))
-        .withColumn("stress_rank", F.when(elig, F.rank().over(by_raw).cast("long")))
+        .withColumns(
+            {
+                "stress_score": F.when(elig, _score(F.col("_raw"))),
+                "stress_rank": F.when(elig, F.rank().over(by_raw).cast("long")),
+            }
+        )
         .drop("_raw")
     )
 

@@ -48,8 +48,8 @@ def _trailing(col: str, t: Thresholds) -> Column:
 
 def with_trailing_sums(metrics: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Add ttm_ebitda and ttm_interest; each column is judged on its own."""
-    return metrics.withColumn("ttm_ebitda", _trailing("ebitda", t)).withColumn(
-        "ttm_interest", _trailing("interest_expense", t)
+    return metrics.withColumns(
+        {"ttm_ebitda": _trailing("ebitda", t), "ttm_interest": _trailing("interest_expense", t)}
     )
 
 
@@ -64,12 +64,11 @@ def with_credit_ratios(df: DataFrame) -> DataFrame:
     """Add leverage (debt / TTM EBITDA, EBITDA > 0) and coverage (TTM EBITDA / TTM interest, interest > 0)."""
     ttm_e = F.col("ttm_ebitda")
     ttm_i = F.col("ttm_interest")
-    return df.withColumn(
-        "debt_to_ebitda",
-        F.when(F.col("total_debt").isNotNull() & (ttm_e > 0), F.col("total_debt") / ttm_e),
-    ).withColumn(
-        "interest_coverage",
-        F.when(ttm_e.isNotNull() & (ttm_i > 0), ttm_e / ttm_i),
+    return df.withColumns(
+        {
+            "debt_to_ebitda": F.when(F.col("total_debt").isNotNull() & (ttm_e > 0), F.col("total_debt") / ttm_e),
+            "interest_coverage": F.when(ttm_e.isNotNull() & (ttm_i > 0), ttm_e / ttm_i),
+        }
     )
 
 

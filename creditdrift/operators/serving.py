@@ -68,9 +68,13 @@ def display_labels(ranking: DataFrame, display_names: DataFrame) -> DataFrame:
     cols = [c for c in ranking.columns]
     return (
         ranking.join(names, "ticker", "left")
-        .withColumn("company_name", F.coalesce(F.col("display_name"), F.col("company_name")))
-        .withColumn("sector", lookup("subsector", SECTOR_LABELS))
-        .withColumn("ebitda_basis", lookup("latest_ebitda_method", EBITDA_BASIS_LABELS))
+        .withColumns(
+            {
+                "company_name": F.coalesce(F.col("display_name"), F.col("company_name")),
+                "sector": lookup("subsector", SECTOR_LABELS),
+                "ebitda_basis": lookup("latest_ebitda_method", EBITDA_BASIS_LABELS),
+            }
+        )
         .select(*cols, "sector", "ebitda_basis")
     )
 
@@ -92,26 +96,19 @@ def with_status_labels(df: DataFrame) -> DataFrame:
     """Display texts: trend, data status and the reason a company is not fully current."""
     ranked = F.col("rank_status") == F.lit(RANK_RANKED)
     lag = F.coalesce(F.col("is_sec_lag"), F.lit(False))
-    return (
-        df.withColumn(
-            "trend",
-            F.when(~ranked, F.lit(TREND_NOT_RANKED))
+    return df.withColumns(
+        {
+            "trend": F.when(~ranked, F.lit(TREND_NOT_RANKED))
             .when(F.col("drifting_toward_stress") == F.lit(True), F.lit(TREND_DRIFTING))
             .otherwise(F.lit(TREND_STABLE)),
-        )
-        .withColumn(
-            "data_status",
-            F.when(~ranked, F.lit(STATUS_NOT_RANKED))
+            "data_status": F.when(~ranked, F.lit(STATUS_NOT_RANKED))
             .when(lag, F.lit(STATUS_AWAITING))
             .otherwise(F.lit(STATUS_UP_TO_DATE)),
-        )
-        .withColumn(
-            "reason",
-            F.when(F.col("rank_status") == F.lit(RANK_INSUFFICIENT), F.lit(REASON_INSUFFICIENT))
+            "reason": F.when(F.col("rank_status") == F.lit(RANK_INSUFFICIENT), F.lit(REASON_INSUFFICIENT))
             .when(F.col("rank_status") == F.lit(RANK_NOT_CURRENT), F.lit(REASON_NOT_CURRENT))
             .when(lag, F.lit(REASON_SEC_LAG))
             .otherwise(F.lit("")),
-        )
+        }
     )
 
 

@@ -72,12 +72,11 @@ def type_facts(facts: DataFrame) -> DataFrame:
             F.col("form").cast("string").alias("form"),
             strict_date("filed", "filed").alias("filed"),
         )
-        .withColumn(
-            "duration_days", days_between("period_start", "period_end") + F.lit(1)
-        )
-        .withColumn(
-            "fact_id",
-            key("cik", "concept", iso("period_start"), iso("period_end")),
+        .withColumns(
+            {
+                "duration_days": days_between("period_start", "period_end") + F.lit(1),
+                "fact_id": key("cik", "concept", iso("period_start"), iso("period_end")),
+            }
         )
         .select(*STAGED_FACT_COLUMNS)
     )
