@@ -28,7 +28,7 @@ from creditdrift.plans import snapshot as N
 from creditdrift.plans.model import CreditModel
 from creditdrift.sources import landing as L
 from creditdrift.sources import merge as U
-from creditdrift.sources.tables import Warehouse, read_table
+from creditdrift.sources.tables import Warehouse, read_table, replace_table
 from creditdrift.streaming import landing as ST
 
 # The export time a snapshot job stamps when none is given.
@@ -75,7 +75,7 @@ def load_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the companies table with today's resolved basket; warn about unresolved tickers."""
     landing = _landing(spark, folder)
     L.warn_unresolved(L.unresolved_tickers(landing.ticker_map, landing.basket))
-    return Warehouse(spark).write_published(I.load_companies(landing), "companies")
+    return replace_table(spark, I.load_companies(landing), "companies")
 
 
 def flatten_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,7 +295,7 @@ def latest_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).ranking_inputs
+    return _model(spark, folder, materialise=True).ranking_inputs
 
 
 def freshness_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,7 +377,7 @@ def monitor_debt_method(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).stress_ranking
+    return _model(spark, folder, materialise=True).stress_ranking
 
 
 def monitor_staleness(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,7 +455,7 @@ def company_options(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_history(spark: SparkSession, folder: str, ticker: str | None = None) -> DataFrame:
     """Ratio history of one ticker (default: the best-ranked company, ties by ticker)."""
-    model = _model(spark, folder)
+    model = _model(spark, folder, materialise=True)
     history = N.metric_history(model.credit_metrics)
     if ticker is not None:
         return V.company_history(history, ticker)

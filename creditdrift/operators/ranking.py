@@ -6,10 +6,11 @@ coverage falls. Companies whose window is current and long enough are scored
 0 to 100 against each other and ranked.
 
 All per-company steps are keyed by cik and run where the credit table is
-partitioned. Scoring compares companies with each other, so it runs at
-company grain (one row per company). `approx_stress_scores` replaces the
-exact percent ranks with a quantile sketch for very large company sets, so
-that no step gathers all companies into one task.
+partitioned. Scoring compares companies with each other and runs at company
+grain (one row per company): with plain windows up to a checked number of
+companies, and bucket by bucket in parallel beyond it, exact either way.
+`approx_stress_scores` trades exactness for fewer passes: sketched percent
+ranks inside a stated error.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from creditdrift.config import (
     Thresholds,
 )
 from creditdrift.functions import days_between, round_half_away
+from creditdrift.functions.ranks import counts_below, percent_rank_from
 
 RANKING_COLUMNS = (
     "cik",
@@ -202,12 +204,26 @@ def _score(raw: Column) -> Column:
     return round_half_away((F.lit(100.0) * raw) / F.lit(2.0), 1)
 
 
-def with_stress_scores(df: DataFrame) -> DataFrame:
+# Most companies the scoring windows may hold in one task; larger sets are ranked bucket by bucket.
+SINGLE_TASK_COMPANY_LIMIT = 250_000
+
+
+def with_stress_scores(df: DataFrame, single_task_limit: int = SINGLE_TASK_COMPANY_LIMIT, buckets: int = 512) -> DataFrame:
     """Exact percent-rank score and rank among companies with enough history.
 
-    Runs on one row per company. The windows are partitioned by the
-    eligibility flag, so ineligible rows never enter the eligible ranking.
+    The eligible companies are counted first (one row each, so a cheap job).
+    Up to `single_task_limit` of them are ranked with `percent_rank()` and
+    `rank()` windows, which hold them in one task; above it the same values
+    come from `functions.ranks.counts_below`, which ranks bucket by bucket
+    in parallel. Either way the result is exact.
     """
+    eligible = df.where(F.col("has_enough_history")).limit(single_task_limit + 1).count()
+    if eligible <= single_task_limit:
+        return _scores_by_window(df)
+    return _scores_by_buckets(df, buckets)
+
+
+def _scores_by_window(df: DataFrame) -> DataFrame:
     elig = F.col("has_enough_history")
     by_lev = Window.partitionBy(elig).orderBy(F.col("leverage_slope_per_yr").asc())
     by_cov = Window.partitionBy(elig).orderBy(F.col("coverage_slope_per_yr").desc())
@@ -225,6 +241,29 @@ def with_stress_scores(df: DataFrame) -> DataFrame:
     )
 
 
+def _scores_by_buckets(df: DataFrame, buckets: int) -> DataFrame:
+    elig = F.col("has_enough_history")
+    base = df.withColumns(
+        {
+            "_lev": F.when(elig, F.col("leverage_slope_per_yr")),
+            "_neg_cov": F.when(elig, -F.col("coverage_slope_per_yr")),
+        }
+    )
+    ranked = counts_below(base, {"_lev_below": "_lev", "_cov_below": "_neg_cov"}, buckets)
+    raw = percent_rank_from("_lev_below", "_lev_below_n") + percent_rank_from("_cov_below", "_cov_below_n")
+    with_raw = ranked.withColumn("_raw", raw).withColumn("_neg_raw", -F.col("_raw"))
+    higher = counts_below(with_raw, {"_higher": "_neg_raw"}, buckets)
+    return higher.withColumns(
+        {
+            "stress_score": F.when(elig, _score(F.col("_raw"))),
+            "stress_rank": F.when(elig, F.col("_higher") + F.lit(1)).cast("long"),
+        }
+    ).drop(
+        "_lev", "_neg_cov", "_lev_below", "_cov_below", "_lev_below_n", "_cov_below_n",
+        "_raw", "_neg_raw", "_higher", "_higher_n",
+    )
+
+
 def approx_stress_scores(
     df: DataFrame, grid: int = 1000, accuracy: int = 100_000
 ) -> DataFrame:

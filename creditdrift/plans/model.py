@@ -2,8 +2,8 @@
 
 `CreditModel` wires the operators into the derived tables in dependency
 order. Each table is built once per model. The tables with several readers
-(staged facts, discrete quarters, quarterly metrics, credit metrics and the
-ranking) are written to a run folder on shared storage and read back, which
+(staged facts, discrete quarters, quarterly metrics, credit metrics, the
+per-company ranking inputs and the ranking) are written to a run folder on shared storage and read back, which
 cuts the lineage there: a lost executor recomputes from the written table,
 not from the raw facts.
 """
@@ -121,9 +121,11 @@ class CreditModel:
 
     @cached_property
     def ranking_inputs(self) -> DataFrame:
-        return R.ranking_inputs(
+        """One row per company, written before scoring: the scoring passes read it several times."""
+        inputs = R.ranking_inputs(
             self._fct_by_company, self.stage_filings, self.quarterly_metrics, self.t, newest_from=self.credit_metrics
         )
+        return self._keep("ranking_inputs", inputs)
 
     @cached_property
     def stress_ranking(self) -> DataFrame:

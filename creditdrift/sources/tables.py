@@ -117,3 +117,11 @@ class Warehouse:
         path = self.latest_path(name)
         return None if path is None else self.spark.read.parquet(path)
 
+
+
+def replace_table(spark: SparkSession, df: DataFrame, name: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace table `name` as a whole: write a new version, publish it, read it back.
+
+    Readers of `name` switch to the new version only once it is complete.
+    """
+    return (warehouse or Warehouse(spark)).write_published(df, name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -297,6 +298,17 @@ def test_stress_ranking_cases(spark):
     assert got[1].drifting_toward_stress and got[4].drifting_toward_stress and not got[2].drifting_toward_stress
 
 
+def test_bucketed_ranks_equal_window_ranks(spark):
+    """The parallel path for large company sets gives exactly the window values."""
+    src = CreditModel.from_folder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), materialise=False)
+    inputs = src.ranking_inputs.cache()
+    by_window = {(r.cik, r.ticker): (r.stress_score, r.stress_rank) for r in R.with_stress_scores(inputs).collect()}
+    for buckets in (3, 512):
+        by_buckets = R.with_stress_scores(inputs, single_task_limit=0, buckets=buckets).collect()
+        assert {(r.cik, r.ticker): (r.stress_score, r.stress_rank) for r in by_buckets} == by_window
+    inputs.unpersist()
+
+
 def test_approx_scores_stay_within_error(spark):
     fct = _fct(spark)
     filings = spark.createDataFrame([], "cik long, form string, report_date date")
