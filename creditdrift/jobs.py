@@ -333,6 +333,11 @@ def stress_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return ranking
 
 
+def approx_stress_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole ranking table with sketched percent ranks, for very large company sets."""
+    return R.approx_stress_scores(_inputs(spark, folder)).select(*R.RANKING_COLUMNS)
+
+
 def approx_stress_score(spark: SparkSession, folder: str) -> DataFrame:
     return R.approx_stress_scores(_inputs(spark, folder)).select("cik", "ticker", "stress_score", "stress_rank")
 

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from creditdrift import schemas
+from creditdrift import jobs, schemas
 from creditdrift.operators import metrics as M
 from creditdrift.operators import periods as P
 from creditdrift.operators import ranking as R
@@ -309,6 +309,22 @@ def test_bucketed_ranks_equal_window_ranks(spark):
     inputs.unpersist()
 
 
+def test_approx_ranking_keeps_every_column_and_row(spark):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    exact = jobs.stress_ranking(spark, src)
+    approx = jobs.approx_stress_ranking(spark, src)
+    assert approx.columns == exact.columns
+    e = {r.cik: r for r in exact.collect()}
+    a = {r.cik: r for r in approx.collect()}
+    assert set(a) == set(e)
+    for cik, row in e.items():
+        assert a[cik].rank_status == row.rank_status
+        if row.stress_score is None:
+            assert a[cik].stress_score is None
+        else:
+            assert abs(a[cik].stress_score - row.stress_score) <= 1.1
+
+
 def test_approx_scores_stay_within_error(spark):
     fct = _fct(spark)
     filings = spark.createDataFrame([], "cik long, form string, report_date date")
