@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditdrift.config import DEFAULTS
@@ -464,10 +464,8 @@ def company_history(spark: SparkSession, folder: str, ticker: str | None = None)
     history = N.metric_history(model.credit_metrics)
     if ticker is not None:
         return V.company_history(history, ticker)
-    top = model.stress_ranking.select(
-        "ticker",
-        F.row_number().over(Window.orderBy(F.col("stress_rank").asc_nulls_last(), F.col("ticker"))).alias("_n"),
-    ).where(F.col("_n") == 1).select("ticker")
+    order = F.struct(F.col("stress_rank").isNull(), F.col("stress_rank"), F.col("ticker"))
+    top = model.stress_ranking.agg(F.min_by("ticker", order).alias("ticker"))
     return (
         history.join(F.broadcast(top), "ticker", "left_semi")
         .where(F.col("debt_to_ebitda").isNotNull())
