@@ -190,12 +190,41 @@ def summary_counts(filtered: DataFrame) -> DataFrame:
     )
 
 
-def ranking_table(filtered: DataFrame, limit: int | None = None) -> DataFrame:
-    """Filtered scorecard in display order with its position; optionally one page."""
-    order = Window.orderBy(
-        F.col("stress_rank").asc_nulls_last(), F.col("company_name").asc(), F.col("ticker").asc()
+# Most rows the display numbering may hold in one task; larger tables are numbered range by range.
+SINGLE_TASK_ROW_LIMIT = 250_000
+
+
+def _display_order() -> list:
+    return [F.col("stress_rank").asc_nulls_last(), F.col("company_name").asc(), F.col("ticker").asc()]
+
+
+def number_rows(df: DataFrame, single_task_limit: int = SINGLE_TASK_ROW_LIMIT) -> DataFrame:
+    """Add `row_no`, the position from 1 in display order.
+
+    Up to `single_task_limit` rows (checked by a count) a `row_number()` window
+    numbers them in one task. Beyond it the rows are range-partitioned on the
+    display order, numbered inside each range in parallel, and shifted by the
+    sizes of the earlier ranges (a table of one row per range).
+    """
+    if df.limit(single_task_limit + 1).count() <= single_task_limit:
+        return df.withColumn("row_no", F.row_number().over(Window.orderBy(*_display_order())).cast("long"))
+    cols = df.columns
+    ranged = df.repartitionByRange(*_display_order()).withColumn("_range", F.spark_partition_id())
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_range").orderBy(*_display_order())
+    return (
+        ranged.withColumn("_inside", F.row_number().over(inside))
+        .join(F.broadcast(offsets), "_range")
+        .withColumn("row_no", (F.col("_offset") + F.col("_inside")).cast("long"))
+        .select(*cols, "row_no")
     )
-    out = filtered.withColumn("row_no", F.row_number().over(order).cast("long"))
+
+
+def ranking_table(filtered: DataFrame, limit: int | None = None, single_task_limit: int = SINGLE_TASK_ROW_LIMIT) -> DataFrame:
+    """Filtered scorecard in display order with its position; optionally one page."""
+    out = number_rows(filtered, single_task_limit)
     if limit is not None:
         out = out.where(F.col("row_no") <= F.lit(int(limit)))
     return out.orderBy("row_no")

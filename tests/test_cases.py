@@ -358,3 +358,14 @@ def test_no_python_evaluation_in_flagship_plan(spark):
     plan = R.stress_ranking(fct, filings, fct.select("cik", "period_end"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert F is not None
+
+
+def test_range_numbering_equals_window_numbering(spark):
+    """The parallel display numbering for large tables gives the window's row numbers."""
+    from creditdrift.operators import serving as V
+
+    scored = jobs.scorecard(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).cache()
+    by_window = {r.ticker: r.row_no for r in V.ranking_table(scored).collect()}
+    by_ranges = {r.ticker: r.row_no for r in V.ranking_table(scored.repartition(5), single_task_limit=0).collect()}
+    assert by_ranges == by_window and sorted(by_window.values()) == list(range(1, len(by_window) + 1))
+    scored.unpersist()
