@@ -21,6 +21,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from creditdrift.llm.tokens import small_batches
 
@@ -180,7 +181,7 @@ def learn_from(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, longest
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """Add `score`, from 0 to 1, to `docs` (text, and any other columns but `score`). A null text counts as empty."""
-    schema = docs.schema.add("score", "double")
+    schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
 
     def score(batches):
         for batch in small_batches(batches):
@@ -192,9 +193,8 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
 def without_toxic_texts(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of `docs` whose text scores under the threshold."""
-    columns = docs.columns
-    plain = docs.withColumn("text", F.col("text").cast("string"))
-    return score_texts(plain.withColumnRenamed("score", "_score") if "score" in columns else plain, model).where(F.col("score") < THRESHOLD).drop("score").toDF(*columns)
+    own = docs.withColumnRenamed("score", "_score")  # a column of that name would clash
+    return score_texts(own, model).where(F.col("score") < THRESHOLD).drop("score").toDF(*docs.columns)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
