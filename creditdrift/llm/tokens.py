@@ -29,7 +29,7 @@ class Encoder:
     a task; a full memory is started anew, which costs time but no results.
     """
 
-    def __init__(self, tokenizer_file: str, cache_words: int = 1_500_000):
+    def __init__(self, tokenizer_file: str, cache_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -98,7 +98,7 @@ class Encoder:
         return np.concatenate(parts), counts
 
 
-def small_batches(batches, column: str = "text", max_bytes: int = 8_000_000):
+def small_batches(batches, column: str = "text", max_bytes: int = 4_000_000):
     """Cut Arrow batches so that each holds about `max_bytes` of text at most, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
