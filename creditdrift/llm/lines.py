@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType
 
 from creditdrift.llm.storage import written
 
@@ -129,7 +130,7 @@ def shared_lines(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame:
     return found.where("state = 'drop'").unionByName(later).select("doc_id", "doc_key", "pos")
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _to_bitmap(positions: pd.Series) -> pd.Series:
     def pack(dropped) -> bytes:
         keep = np.ones(max(dropped) // 8 * 8 + 8, dtype=bool)
@@ -139,7 +140,7 @@ def _to_bitmap(positions: pd.Series) -> pd.Series:
     return positions.map(pack)
 
 
-@F.pandas_udf("array<boolean>")
+@F.pandas_udf(ArrayType(BooleanType()))
 def _from_bitmap(bitmaps: pd.Series) -> pd.Series:
     return bitmaps.map(lambda b: np.unpackbits(np.frombuffer(zlib.decompress(b), dtype=np.uint8), bitorder="little").astype(bool))
 
