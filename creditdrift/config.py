@@ -257,7 +257,7 @@ class LoadSettings:
     unit: str = "USD"
     tags: tuple[str, ...] = LOADED_TAGS
     forms: tuple[str, ...] = PERIODIC_FORMS
-    file_name_pattern: str = r"^CIK[0-9]{10}\.json$"
+    file_name_pattern: str = r"^CIK[0-9]{10}\.json\z"
     # Largest lookup table (rows) that may be broadcast to every task.
     broadcast_row_limit: int = 2_000_000
 

@@ -15,13 +15,13 @@ ISO_DATE = "yyyy-MM-dd"
 def lenient_date(col: Column | str) -> Column:
     """An ISO yyyy-MM-dd string as a date; NULL when empty or not a calendar date.
 
-    Checks the shape (ten characters, dashes at 5 and 8), then uses the
+    Checks the shape (eight digits, dashes at 5 and 8), then uses the
     built-in string-to-date cast, which rejects impossible days such as
     2024-02-30 or day 00. This gives the same dates as parsing with the
     yyyy-MM-dd pattern at about half the cost per row.
     """
     c = _col(col)
-    shape = (F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
+    shape = (F.length(c) == 10) & c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}")
     return F.when(shape, c.try_cast("date"))
 
 

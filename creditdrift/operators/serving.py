@@ -8,6 +8,7 @@ viewer's filter values are bound as literals, never spliced into SQL text.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from creditdrift.config import (
 )
 from creditdrift.functions import lookup, ratio_path
 from creditdrift.functions.joins import small_side
+from creditdrift.sources.tables import replace_table
 
 SCORECARD_COLUMNS = (
     "stress_rank",
@@ -148,12 +150,10 @@ def _pattern_on(value: str | None) -> bool:
 
 def parse_min_score(value: str | float | None) -> float:
     """A viewer's minimum score: a number, else 0 (empty, 'undefined', or not a number)."""
-    if value is None:
-        return 0.0
-    try:
-        x = float(str(value).strip())
-    except ValueError:
+    text = "" if value is None else str(value).strip()
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
         return 0.0
+    x = float(text)
     return x if math.isfinite(x) else 0.0
 
 
@@ -171,7 +171,8 @@ def filter_scorecard(
     cond = F.col("stress_score") >= F.lit(parse_min_score(min_score))
     for column, pattern in (("sector", sector), ("data_status", data_status), ("trend", trend)):
         if _pattern_on(pattern):
-            cond = cond & F.col(column).ilike(pattern)
+            # Only % and _ are special; a backslash stands for itself.
+            cond = cond & F.col(column).ilike(pattern.replace("\\", "\\\\"))
     return scored.where(cond)
 
 
@@ -190,41 +191,38 @@ def summary_counts(filtered: DataFrame) -> DataFrame:
     )
 
 
-# Most rows the display numbering may hold in one task; larger tables are numbered range by range.
-SINGLE_TASK_ROW_LIMIT = 250_000
-
-
 def _display_order() -> list:
     return [F.col("stress_rank").asc_nulls_last(), F.col("company_name").asc(), F.col("ticker").asc()]
 
 
-def number_rows(df: DataFrame, single_task_limit: int = SINGLE_TASK_ROW_LIMIT) -> DataFrame:
+def number_rows(df: DataFrame) -> DataFrame:
     """Add `row_no`, the position from 1 in display order.
 
-    Up to `single_task_limit` rows (checked by a count) a `row_number()` window
-    numbers them in one task. Beyond it the rows are range-partitioned on the
-    display order, numbered inside each range in parallel, and shifted by the
-    sizes of the earlier ranges (a table of one row per range).
+    The rows are dealt to ranges of the display order, numbered inside each
+    range in parallel, and shifted by the sizes of the earlier ranges (one row
+    per range). The ranges are written once and read back: planned anew for
+    the sizes and for the rows, their borders could differ.
     """
-    if df.limit(single_task_limit + 1).count() <= single_task_limit:
-        return df.withColumn("row_no", F.row_number().over(Window.orderBy(*_display_order())).cast("long"))
-    cols = df.columns
-    ranged = df.repartitionByRange(*_display_order()).withColumn("_range", F.spark_partition_id())
+    ranged = replace_table(
+        df.sparkSession,
+        df.repartitionByRange(*_display_order()).withColumn("_range", F.spark_partition_id()),
+        "report/display_ranges",
+    )
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy("_range").orderBy(*_display_order())
     return (
         ranged.withColumn("_inside", F.row_number().over(inside))
-        .join(F.broadcast(offsets), "_range")
+        .join(offsets, "_range")
         .withColumn("row_no", (F.col("_offset") + F.col("_inside")).cast("long"))
-        .select(*cols, "row_no")
+        .select(*df.columns, "row_no")
     )
 
 
-def ranking_table(filtered: DataFrame, limit: int | None = None, single_task_limit: int = SINGLE_TASK_ROW_LIMIT) -> DataFrame:
+def ranking_table(filtered: DataFrame, limit: int | None = None) -> DataFrame:
     """Filtered scorecard in display order with its position; optionally one page."""
-    out = number_rows(filtered, single_task_limit)
+    out = number_rows(filtered)
     if limit is not None:
         out = out.where(F.col("row_no") <= F.lit(int(limit)))
     return out.orderBy("row_no")

@@ -13,6 +13,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditdrift import schemas
 from creditdrift.config import LOAD_DEFAULTS, LoadSettings
@@ -58,6 +59,17 @@ def _cik_from_name() -> Column:
     return F.substring(F.col("file_name"), 4, 10).cast("long")
 
 
+def json_document(body: str, schema: T.StructType) -> Column:
+    """The one JSON document in a column; NULL when the text is anything else.
+
+    The parser stops behind the first document it finds. Read as the elements
+    of an array, text behind the document is an error, and a second document
+    is a second element.
+    """
+    documents = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.size(documents) == 1, F.get(documents, F.lit(0)))
+
+
 def newest_landings(docs: DataFrame, s: LoadSettings = LOAD_DEFAULTS) -> DataFrame:
     """Rows of validly named documents that carry their file's latest landed_at.
 
@@ -84,7 +96,7 @@ def parse_fact_observations(docs: DataFrame, s: LoadSettings = LOAD_DEFAULTS) ->
     """(cik, concept, observation) for the loaded tags and unit of newest documents."""
     parsed = newest_landings(docs, s).select(
         _cik_from_name().alias("cik"),
-        F.from_json("body", schemas.company_facts_doc(s.taxonomy, s.unit)).alias("d"),
+        json_document("body", schemas.company_facts_doc(s.taxonomy, s.unit)).alias("d"),
     )
     tags = F.array(*[F.lit(t) for t in dict.fromkeys(s.tags)])
     kept = F.map_filter(F.col("d.facts").getField(s.taxonomy), lambda k, v: F.array_contains(tags, k))
@@ -124,7 +136,7 @@ def flatten_filings(docs: DataFrame, companies: DataFrame, s: LoadSettings = LOA
     """Raw filing rows: the four parallel arrays zipped up to the shortest, periodic forms only."""
     parsed = newest_landings(docs, s).select(
         _cik_from_name().alias("cik"),
-        F.from_json("body", schemas.submissions_doc()).alias("d"),
+        json_document("body", schemas.submissions_doc()).alias("d"),
     )
     arrays = {a: F.coalesce(F.col(f"d.filings.recent.{a}"), F.array().cast("array<string>")) for a in schemas.RECENT_ARRAYS}
     shortest = F.least(*[F.size(c) for c in arrays.values()])
@@ -162,11 +174,11 @@ def landed_doc_errors(fact_docs: DataFrame, submission_docs: DataFrame, s: LoadS
     """
     parts = []
     for source, docs, usable in (
-        (SOURCE_FACTS, fact_docs, F.from_json("body", schemas.facts_presence_doc())["facts"].isNotNull()),
+        (SOURCE_FACTS, fact_docs, json_document("body", schemas.facts_presence_doc())["facts"].isNotNull()),
         (
             SOURCE_SUBMISSIONS,
             submission_docs,
-            F.from_json("body", schemas.submissions_doc())["filings"]["recent"].isNotNull(),
+            json_document("body", schemas.submissions_doc())["filings"]["recent"].isNotNull(),
         ),
     ):
         per_landing = docs.groupBy("file_name", "landed_at").agg(F.max(usable.cast("int")).alias("_ok"))

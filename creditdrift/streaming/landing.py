@@ -101,13 +101,13 @@ class LandingStream:
             .drop("_prev")
         )
         newer = self.wh.write_published(newer, f"{self.accepted_name}_delta", version)
-        errors = L.landed_doc_errors(docs, docs.limit(0), self.s) if self.target.source == L.SOURCE_FACTS else L.landed_doc_errors(docs.limit(0), docs, self.s)
-        self.wh.write_published(errors, self.errors_name, version)
+        self._keep_errors(docs, accepted, newer, batch_id, version)
         if newer.limit(1).count() == 0:
             return
         changed_names = small_side(newer.select("file_name").distinct())
         new_accepted = accepted.join(changed_names, "file_name", "left_anti").unionByName(newer)
-        new_accepted = self.wh.write_published(new_accepted, self.accepted_name, version)
+        accepted_path = self.wh.write(new_accepted, self.accepted_name, version)
+        new_accepted = self.spark.read.parquet(accepted_path)
 
         changed = small_side(
             newer.select(F.substring("file_name", 4, 10).cast("long").alias("cik")).distinct()
@@ -118,6 +118,25 @@ class LandingStream:
         kept = self.current().join(changed, "cik", "left_anti").select(*self.target.columns)
         table = kept.unionByName(rebuilt.select(*self.target.columns))
         self.wh.write_published(table, self.table_name, version)
+        # Documents count as accepted only now: a batch that stops before is done again in full.
+        self.wh.publish(accepted_path)
+
+    def _keep_errors(self, docs: DataFrame, accepted: DataFrame, newer: DataFrame, batch_id: int, version: str) -> None:
+        """Add the unused documents of a batch to those of earlier batches; a repeated batch replaces its own."""
+        none = docs.limit(0)
+        found = L.landed_doc_errors(*((docs, none) if self.target.source == L.SOURCE_FACTS else (none, docs)), self.s)
+        # A document can also be superseded by one of another batch.
+        times = newer.select("file_name", F.col("landed_at").alias("_new"))
+        replaced = accepted.join(times, "file_name").where(F.col("landed_at") < F.col("_new"))
+        known = accepted.groupBy("file_name").agg(F.max("landed_at").alias("_new"))
+        late = L.newest_landings(docs, self.s).join(known, "file_name").where(F.col("landed_at") < F.col("_new"))
+        older = replaced.select("file_name", "landed_at").unionByName(late.select("file_name", "landed_at")).distinct()
+        found = found.unionByName(older.select(F.lit(self.target.source).alias("source"), "file_name", "landed_at", F.lit("superseded").alias("reason")))
+        found = found.groupBy("source", "file_name", "landed_at").agg(F.max("reason").alias("reason")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        earlier = self.wh.read(self.errors_name)
+        if earlier is not None:
+            found = earlier.where(F.col("batch_id") != batch_id).unionByName(found)
+        self.wh.write_published(found, self.errors_name, version)
 
     def run(self, source_path: str, max_files_per_trigger: int = 1, base_path: str | None = None) -> DataFrame:
         """Consume every landed file available now, then return the maintained table.

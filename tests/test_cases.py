@@ -360,12 +360,54 @@ def test_no_python_evaluation_in_flagship_plan(spark):
     assert F is not None
 
 
-def test_range_numbering_equals_window_numbering(spark):
-    """The parallel display numbering for large tables gives the window's row numbers."""
+def test_every_row_of_a_large_report_gets_its_own_number(spark, tmp_path):
     from creditdrift.operators import serving as V
 
-    scored = jobs.scorecard(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).cache()
-    by_window = {r.ticker: r.row_no for r in V.ranking_table(scored).collect()}
-    by_ranges = {r.ticker: r.row_no for r in V.ranking_table(scored.repartition(5), single_task_limit=0).collect()}
-    assert by_ranges == by_window and sorted(by_window.values()) == list(range(1, len(by_window) + 1))
-    scored.unpersist()
+    n = 600_000
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 3 > 0, F.pmod(F.xxhash64("id"), F.lit(1000))).alias("stress_rank"),
+        F.concat(F.lit("company "), F.pmod(F.hash("id"), F.lit(5000))).alias("company_name"),
+        F.col("id").cast("string").alias("ticker"),
+        *(F.repeat(F.col("id").cast("string"), F.lit(9)).alias(f"wide_{k}") for k in range(6)),
+    )
+    path = str(tmp_path / "numbered")
+    V.number_rows(rows).write.parquet(path)
+    out = spark.read.parquet(path)
+    got = out.agg(F.count("*"), F.countDistinct("row_no"), F.countDistinct("ticker"), F.min("row_no"), F.max("row_no")).first()
+    assert tuple(got) == (n, n, n, 1, n)
+    order = out.select("row_no", F.coalesce("stress_rank", F.lit(10**6)).alias("r"))
+    assert order.where("r = 1000000").agg(F.min("row_no")).first()[0] == order.where("r < 1000000").count() + 1
+
+
+def test_report_filter_takes_parameters_as_values(spark):
+    from creditdrift.operators import serving as V
+
+    rows = spark.createDataFrame([("Office", 5.0), ("a\\b", 20.0), ("Retail", 0.0)], "sector string, stress_score double")
+
+    def found(**parameters):
+        return sorted(r.sector for r in V.filter_scorecard(rows.withColumns({"data_status": F.lit("x"), "trend": F.lit("y")}), **parameters).collect())
+
+    assert found(sector="off%") == ["Office"] and found(sector="_ffice") == ["Office"]
+    assert found(sector="a\\b") == ["a\\b"] and found(sector="office\\") == []
+    assert found(min_score="10") == ["a\\b"] and len(found(min_score="1_0")) == 3 and len(found(min_score="x", sector="null")) == 3
+
+
+def test_only_one_whole_json_document_is_read(spark):
+    from creditdrift.sources import landing as L
+
+    # Damaged on purpose: text behind the document, single quotes, two documents, a cut one, no text.
+    good = '{"facts": {"us-gaap": {}}}'
+    bodies = [good, good + " x", good.replace('"', "'"), good + "," + good, good + good, good[:-4], "", None]
+    day = dt.datetime(2026, 1, 1)
+    docs = [(f"CIK{k:010d}.json", day, b) for k, b in enumerate(bodies)] + [("CIK0000000099.json\n", day, good)]
+    df = spark.createDataFrame(docs, "file_name string, landed_at timestamp, body string")
+    got = {r.file_name: r.reason for r in L.landed_doc_errors(df, df.limit(0)).collect()}
+    assert got == {**{f"CIK{k:010d}.json": "unparsable" for k in range(1, 8)}, "CIK0000000099.json\n": "bad_name"}
+
+
+def test_dates_need_eight_digits(spark):
+    from creditdrift.functions import columns
+
+    texts = ["2024-01-10", "2024-01-1 ", "2024-01-1T", "2024-1-010", "2024-02-30", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(columns.lenient_date("t")).collect()
+    assert [r[0] for r in rows] == [dt.date(2024, 1, 10)] + [None] * 6
