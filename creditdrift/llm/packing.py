@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditdrift.llm.storage import written
-from creditdrift.llm.tokens import Encoder, small_batches
+from creditdrift.llm.tokens import encoder, small_batches
 
 CAPACITY = 1024
 END_ID = 2
@@ -98,10 +98,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
     """
 
     def cut(batches):
-        encoder, part = Encoder(tokenizer_file), TaskContext.get().partitionId()
+        encode, part = encoder(tokenizer_file).encode, TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in small_batches(batches):
-            ids, counts = encoder.encode(batch.column("text"))
+            ids, counts = encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
             counts = counts + 1
             pieces = -(-counts // capacity)

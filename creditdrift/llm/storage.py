@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 
 from creditdrift.sources.tables import shared_dir
 
+#: Most bytes that Spark hands to a Python worker at once; both sides hold a batch in memory.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def new_folder(spark, name: str) -> str:
     """A folder name under the session's shared folder that no other run uses."""
@@ -21,5 +25,10 @@ def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.options(**{"compression": "zstd", **options}).parquet(path)
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        df.write.options(**{"compression": "zstd", **options}).parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)

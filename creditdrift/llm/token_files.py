@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditdrift.llm.storage import new_folder
-from creditdrift.llm.tokens import Encoder, small_batches
+from creditdrift.llm.tokens import encoder, small_batches
 
 #: Token id written behind each document.
 END_ID = 0
@@ -42,9 +42,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
 
     def encode(batches):
-        encoder, part, before = Encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoded, part, before = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), 0
         for batch in small_batches(batches):
-            ids, counts = encoder.encode(batch.column("text"))
+            ids, counts = encoded(batch.column("text"))
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id)
             counts = counts + 1

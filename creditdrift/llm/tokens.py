@@ -11,6 +11,7 @@ ids equal those of `Tokenizer.encode(text, add_special_tokens=False)`.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,41 +27,70 @@ class Encoder:
     """Encodes Arrow string arrays with one tokenizer file.
 
     `cache_words` bounds the number of remembered words, and so the memory of
-    a task; a full memory is started anew, which costs time but no results.
+    a task. A full memory keeps the words that came up in several batches;
+    what it forgets costs time but no results.
     """
 
-    def __init__(self, tokenizer_file: str, cache_words: int = 500_000):
+    def __init__(self, tokenizer_file: str, cache_words: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        space = self._tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        self._opens = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        self._opens[[k for name, k in self._tokenizer.get_vocab().items() if name.startswith(space)]] = True
         self._cache_words = cache_words
-        self._forget()
+        self._start()
 
-    def _forget(self) -> None:
+    def _start(self, room: int = 1 << 16) -> None:
         self._slots: dict[str, int] = {}
-        self._ids = np.zeros(1 << 16, dtype=np.uint32)
-        self._starts = np.zeros(1 << 16, dtype=np.int64)
-        self._sizes = np.zeros(1 << 16, dtype=np.int64)
+        self._ids = np.zeros(room, dtype=np.uint32)
+        self._starts = np.zeros(room, dtype=np.int64)
+        self._sizes = np.zeros(room, dtype=np.int64)
+        self._batches = np.zeros(room, dtype=np.int32)
         self._used = 0
 
+    def _forget(self) -> None:
+        """Keep only words seen in several batches, or none if those fill half the memory by themselves."""
+        again = self._batches[: len(self._slots)] > 1
+        kept = [w for w, more in zip(self._slots, again.tolist()) if more]
+        self._start()
+        if len(kept) <= self._cache_words // 2:
+            self._remember(kept)
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of `words`, one behind the other, and the number of ids of each."""
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum())), sizes
+
+    def _encoded_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As `_encoded`, for words that start with their only white space: they are encoded as one text."""
+        ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        starts = np.flatnonzero(self._opens[ids])
+        if len(starts) != len(words):
+            return self._encoded(words)
+        return ids, np.diff(np.append(starts, len(ids)))
+
     def _remember(self, words: list[str]) -> None:
-        for k in range(0, len(words), 20_000):
-            part = words[k : k + 20_000]
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-            flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))
-            first, end = len(self._slots), self._used + len(flat)
-            if end > len(self._ids):
-                self._ids = np.resize(self._ids, max(end, 2 * len(self._ids)))
-            if first + len(part) > len(self._starts):
-                room = max(first + len(part), 2 * len(self._starts))
-                self._starts, self._sizes = np.resize(self._starts, room), np.resize(self._sizes, room)
-            self._ids[self._used : end] = flat
-            self._starts[first : first + len(part)] = self._used + np.cumsum(sizes) - sizes
-            self._sizes[first : first + len(part)] = sizes
-            self._slots.update(zip(part, range(first, first + len(part))))
-            self._used = end
+        plain = [w for w in words if len(w) > 1 and w[0] == " " and w.isprintable()]
+        others = [w for w in words if not (len(w) > 1 and w[0] == " " and w.isprintable())]
+        for kind, encoded in ((plain, self._encoded_together), (others, self._encoded)):
+            for k in range(0, len(kind), 4_000):
+                part = kind[k : k + 4_000]
+                flat, sizes = encoded(part)
+                first, end = len(self._slots), self._used + len(flat)
+                if end > len(self._ids):
+                    self._ids = np.resize(self._ids, max(end, 2 * len(self._ids)))
+                if first + len(part) > len(self._starts):
+                    room = max(first + len(part), 2 * len(self._starts))
+                    self._starts, self._sizes, self._batches = (np.resize(x, room) for x in (self._starts, self._sizes, self._batches))
+                self._ids[self._used : end] = flat
+                self._starts[first : first + len(part)] = self._used + np.cumsum(sizes) - sizes
+                self._sizes[first : first + len(part)] = sizes
+                self._batches[first : first + len(part)] = 0
+                self._slots.update(zip(part, range(first, first + len(part))))
+                self._used = end
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of `texts` in one array, and the number of ids of each text. A null text has none."""
@@ -84,6 +114,7 @@ class Encoder:
         self._remember([w for w in words if w not in self._slots])
         slot_of = np.zeros(2 * len(names), dtype=np.int64)
         slot_of[kinds] = np.fromiter((self._slots[w] for w in words), dtype=np.int64, count=len(words))
+        self._batches[slot_of[kinds]] += 1
         slots = slot_of[codes]
         sizes = self._sizes[slots]
         ends = np.concatenate([[0], np.cumsum(sizes)])
@@ -98,7 +129,13 @@ class Encoder:
         return np.concatenate(parts), counts
 
 
-def small_batches(batches, column: str = "text", max_bytes: int = 4_000_000):
+@lru_cache(maxsize=1)
+def encoder(tokenizer_file: str) -> Encoder:
+    """The encoder of this worker process; its tasks share the remembered words."""
+    return Encoder(tokenizer_file)
+
+
+def small_batches(batches, column: str = "text", max_bytes: int = 1_000_000):
     """Cut Arrow batches so that each holds about `max_bytes` of text at most, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
