@@ -187,6 +187,10 @@ def latest_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder).latest_restatement
 
 
+def restatement_log(spark: SparkSession, folder: str) -> DataFrame:
+    return S.restatement_log(read_table(spark, folder, "facts"))
+
+
 def balance_facts(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder).balance_facts
 
@@ -274,6 +278,10 @@ def credit_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder, materialise=True).credit_metrics
 
 
+def sector_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    return X.sector_benchmarks(_model(spark, folder, materialise=True).credit_metrics)
+
+
 # --------------------------------------------------------------- ranking
 
 

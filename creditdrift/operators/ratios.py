@@ -89,3 +89,22 @@ def credit_metrics(metrics: DataFrame, companies: DataFrame, t: Thresholds = DEF
     rated = with_credit_ratios(with_trailing_sums(metrics, t))
     dims = small_side(companies.select("cik", "ticker", "company_name", "subsector"))
     return rated.join(dims, "cik", "inner").select(*CREDIT_METRIC_COLUMNS)
+
+
+def sector_benchmarks(fct: DataFrame) -> DataFrame:
+    """Median and pooled leverage, and median coverage, of each sub-sector by calendar quarter.
+
+    A company counts once in a quarter, with its latest row there. Pooled
+    leverage divides all debt by all trailing EBITDA, so it weighs companies
+    by their size.
+    """
+    quarter = F.trunc("period_end", "quarter").alias("quarter_start")
+    values = F.struct("subsector", "debt_to_ebitda", "interest_coverage", "total_debt", "ttm_ebitda")
+    latest = fct.groupBy("cik", "ticker", quarter).agg(F.max_by(values, "period_end").alias("r")).select("quarter_start", "r.*")
+    rated = F.col("debt_to_ebitda").isNotNull()
+    return latest.groupBy("subsector", "quarter_start").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.median("debt_to_ebitda").alias("median_leverage"),
+        F.median("interest_coverage").alias("median_coverage"),
+        (F.sum(F.when(rated, F.col("total_debt"))) / F.sum(F.when(rated, F.col("ttm_ebitda")))).alias("pooled_leverage"),
+    )

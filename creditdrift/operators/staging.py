@@ -104,6 +104,37 @@ def latest_restatement(typed: DataFrame) -> DataFrame:
     )
 
 
+def restatement_log(facts: DataFrame) -> DataFrame:
+    """Figures that were reported with more than one value: first and latest value, and the change.
+
+    Versions are ordered by `filed`, then `accn`, then `fact_key`. One
+    aggregate on the whole fact identity, combined before its shuffle.
+    """
+    versions = type_facts(facts.withColumn("form", F.col("fact_key")))  # carries the key through the typing
+    order = F.struct("filed", "accn", "form")
+    seen = F.struct("val", "filed")
+    change = F.col("latest.val") - F.col("first.val")
+    return (
+        versions.groupBy("fact_id", "cik", "concept", "period_start", "period_end")
+        .agg(
+            F.count(F.lit(1)).alias("n_versions"),
+            F.size(F.collect_set("val")).cast("long").alias("n_values"),
+            F.min_by(seen, order).alias("first"),
+            F.max_by(seen, order).alias("latest"),
+        )
+        .where("n_values > 1")
+        .select(
+            "fact_id", "cik", "concept", "period_start", "period_end", "n_versions", "n_values",
+            F.col("first.val").alias("first_val"),
+            F.col("first.filed").alias("first_filed"),
+            F.col("latest.val").alias("latest_val"),
+            F.col("latest.filed").alias("latest_filed"),
+            change.alias("change"),
+            F.when(F.col("first.val") != 0, change / F.abs("first.val")).alias("relative_change"),
+        )
+    )
+
+
 def stage_facts(facts: DataFrame) -> DataFrame:
     """Raw facts to the deduplicated staging table (type, then keep the newest)."""
     return latest_restatement(type_facts(facts))

@@ -79,24 +79,22 @@ def export_snapshot(
 ) -> Snapshot:
     """Write the ranking, the metric history and its description, then publish all three."""
     wh = warehouse or Warehouse(spark)
-    version = new_version()
-    ranking_path = wh.write(ranking, "snapshot/stress_ranking", version)
-    history_path = wh.write(metric_history(fct, since), "snapshot/metrics_quarterly", version)
-    ranking_copy = spark.read.parquet(ranking_path)
-    history = spark.read.parquet(history_path)
-    meta_path = wh.write(snapshot_meta(ranking_copy, history, exported_at), "snapshot/snapshot_meta", version)
-    for p in (ranking_path, history_path, meta_path):
-        wh.publish(p)
-    return Snapshot(ranking_copy, history, spark.read.parquet(meta_path))
+    path = wh.path("snapshot", new_version())
+    ranking.write.parquet(f"{path}/stress_ranking")
+    metric_history(fct, since).write.parquet(f"{path}/metrics_quarterly")
+    ranking_copy, history = (spark.read.parquet(f"{path}/{n}") for n in ("stress_ranking", "metrics_quarterly"))
+    snapshot_meta(ranking_copy, history, exported_at).write.parquet(f"{path}/snapshot_meta")
+    wh.publish(path)  # one marker for all three: readers see the old snapshot or the new one, never a mix
+    return Snapshot(ranking_copy, history, spark.read.parquet(f"{path}/snapshot_meta"))
 
 
 def read_snapshot(spark: SparkSession, warehouse: Warehouse | None = None) -> Snapshot | None:
     """The newest published snapshot, or None."""
     wh = warehouse or Warehouse(spark)
-    parts = [wh.read(f"snapshot/{n}") for n in ("stress_ranking", "metrics_quarterly", "snapshot_meta")]
-    if any(p is None for p in parts):
+    path = wh.latest_path("snapshot")
+    if path is None:
         return None
-    return Snapshot(*parts)
+    return Snapshot(*(spark.read.parquet(f"{path}/{n}") for n in ("stress_ranking", "metrics_quarterly", "snapshot_meta")))
 
 
 @dataclass
