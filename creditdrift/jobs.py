@@ -409,6 +409,24 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return Q.quality_report(spark, _checked_tables(spark, folder))
 
 
+#: The tables of a second warehouse that take the place of the built ones.
+DAMAGED_TABLES = {
+    "stage_companies": "damaged_companies",
+    "latest_restatement": "damaged_facts",
+    "stage_filings": "damaged_filings",
+    "discrete_quarters": "damaged_flows",
+    "quarterly_metrics": "damaged_quarters",
+    "credit_metrics": "damaged_metrics",
+    "stress_ranking": "damaged_ranking",
+}
+
+
+def quality_report_on_damaged_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """All checks on the tables that a faulty run left; none of them is published while a blocking check fails."""
+    tables = {name: spark.read.parquet(f"{folder}/{source}.parquet") for name, source in DAMAGED_TABLES.items()}
+    return B.publish_checked(spark, tables, later=("period_end", "row_no"))
+
+
 # ---------------------------------------------------------------- serving
 
 

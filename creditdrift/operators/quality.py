@@ -170,18 +170,18 @@ def monitor_ratio_bounds(fct: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     return fct.where(cond).select("quarter_id", "ticker", "debt_to_ebitda", "interest_coverage")
 
 
-def monitor_debt_plausibility(fct: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+def monitor_debt_plausibility(fct: DataFrame, t: Thresholds = DEFAULTS, later: tuple[str, ...] = ("period_end",)) -> DataFrame:
     """Latest quarter per company without debt, or with debt above 80 % of assets (warning)."""
-    w = Window.partitionBy("cik", "ticker").orderBy(F.col("period_end").desc())
+    w = Window.partitionBy("cik", "ticker").orderBy(*(F.col(c).desc() for c in later))
     latest = fct.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
     return latest.where(
         F.col("total_debt").isNull() | (F.col("total_debt") > F.lit(t.debt_plausible_share) * F.col("total_assets"))
     ).select("ticker", "period_end", "debt_method", "total_debt", "total_assets")
 
 
-def monitor_debt_method(fct: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+def monitor_debt_method(fct: DataFrame, t: Thresholds = DEFAULTS, later: tuple[str, ...] = ("period_end",)) -> DataFrame:
     """Companies with more than one debt method in their latest leverage history (warning)."""
-    w = Window.partitionBy("cik", "ticker").orderBy(F.col("period_end").desc())
+    w = Window.partitionBy("cik", "ticker").orderBy(*(F.col(c).desc() for c in later))
     recent = (
         fct.where(F.col("debt_to_ebitda").isNotNull())
         .withColumn("_n", F.row_number().over(w))
@@ -233,11 +233,14 @@ def freshness_totals(ranking: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(spark: SparkSession, tables: dict[str, DataFrame], t: Thresholds = DEFAULTS) -> DataFrame:
+def quality_report(
+    spark: SparkSession, tables: dict[str, DataFrame], t: Thresholds = DEFAULTS, later: tuple[str, ...] = ("period_end",)
+) -> DataFrame:
     """All 31 checks with severity, failure count and pass flag.
 
     `tables` holds stage_companies, latest_restatement, stage_filings,
     discrete_quarters, quarterly_metrics, credit_metrics and stress_ranking.
+    The debt monitors order a company's quarters by `later`.
     """
     fct = tables["credit_metrics"]
     counts = [
@@ -258,8 +261,8 @@ def quality_report(spark: SparkSession, tables: dict[str, DataFrame], t: Thresho
         ),
         _rows("check_negative_debt", check_negative_debt(fct)),
         _rows("monitor_ratio_bounds", monitor_ratio_bounds(fct, t)),
-        _rows("monitor_debt_plausibility", monitor_debt_plausibility(fct, t)),
-        _rows("monitor_debt_method", monitor_debt_method(fct, t)),
+        _rows("monitor_debt_plausibility", monitor_debt_plausibility(fct, t, later)),
+        _rows("monitor_debt_method", monitor_debt_method(fct, t, later)),
         _rows("monitor_staleness", monitor_staleness(tables["stress_ranking"])),
     ]
     failures = _union(counts).groupBy("check_name").agg(F.sum("n").cast("long").alias("n_failures"))

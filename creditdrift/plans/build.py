@@ -21,7 +21,7 @@ from creditdrift.plans.ingest import Landing, LoadResult, Stored, ingest_run
 from creditdrift.plans.model import CreditModel
 from creditdrift.sources import landing as L
 from creditdrift.sources import merge as U
-from creditdrift.sources.tables import Warehouse
+from creditdrift.sources.tables import Warehouse, new_version
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,41 @@ def build_tables(model: CreditModel) -> dict[str, DataFrame]:
     }
 
 
+def _blocking_failures(report: DataFrame) -> list[str]:
+    """Log the failed checks of a report and name the blocking ones."""
+    failed = report.where(~F.col("passed")).collect()  # 31 rows at most
+    for r in failed:
+        (log.error if r.severity == "error" else log.warning)("%s: %d failures", r.check_name, r.n_failures)
+    return [r.check_name for r in failed if r.severity == "error"]
+
+
+def publish_checked(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    warehouse: Warehouse | None = None,
+    t: Thresholds = DEFAULTS,
+    later: tuple[str, ...] = ("period_end",),
+) -> DataFrame:
+    """Check tables that another run built; publish them together unless a blocking check fails.
+
+    Returns the report. What was published before stays in place after a
+    failure. `later` orders the quarters of a company, for tables that hold
+    several rows of one date.
+    """
+    wh = warehouse or Warehouse(spark)
+    path = wh.path("checked_build", new_version())
+    Q.quality_report(spark, tables, t, later).write.parquet(f"{path}/quality_report")
+    report = spark.read.parquet(f"{path}/quality_report")
+    blocking = _blocking_failures(report)
+    if blocking:
+        log.error("tables not published: %d blocking checks failed", len(blocking))
+        return report
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/{name}")
+    wh.publish(path)
+    return report
+
+
 def daily_build(
     spark: SparkSession,
     companies: DataFrame,
@@ -68,10 +103,7 @@ def daily_build(
     model = CreditModel(spark, companies, facts, filings, t, warehouse=warehouse)
     tables = build_tables(model)
     report = model._keep("quality_report", Q.quality_report(spark, tables, t))
-    failed = report.where(~F.col("passed")).collect()
-    blocking = [r.check_name for r in failed if r.severity == "error"]
-    for r in failed:
-        (log.error if r.severity == "error" else log.warning)("%s: %d failures", r.check_name, r.n_failures)
+    blocking = _blocking_failures(report)
     if not blocking:
         model.publish()
     else:

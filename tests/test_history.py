@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
-from creditdrift import schemas
+from creditdrift import jobs, schemas
 from creditdrift.operators.ratios import sector_benchmarks
 from creditdrift.operators.staging import restatement_log
 from creditdrift.plans import snapshot as N
+from creditdrift.plans.build import publish_checked
 from creditdrift.sources.tables import Warehouse
 
 
@@ -70,3 +72,19 @@ def test_a_stopped_export_leaves_the_old_snapshot(spark, tmp_path, monkeypatch):
         pass
     kept = N.read_snapshot(spark, wh)
     assert kept.ranking.count() == 1 and kept.meta.first().ranking_rows == 1
+
+
+def test_damaged_tables_are_refused_and_the_old_ones_stay(spark, tmp_path):
+    wh, folder = Warehouse(spark, str(tmp_path)), f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    tables = {name: spark.read.parquet(f"{folder}/{source}.parquet") for name, source in jobs.DAMAGED_TABLES.items()}
+    clean = publish_checked(spark, {name: df.limit(0) for name, df in tables.items()}, wh)
+    assert clean.count() == 31 and clean.where("not passed").isEmpty()
+    published = wh.latest_path("checked_build")
+    assert published is not None
+    report = {r.check_name: r for r in publish_checked(spark, tables, wh, later=("period_end", "row_no")).collect()}
+    assert len(report) == 31 and wh.latest_path("checked_build") == published
+    debts = [r.total_debt for r in tables["credit_metrics"].collect()]
+    assert report["check_negative_debt"].n_failures == sum(x is not None and x < 0 for x in debts)
+    ciks = [r.cik for r in tables["latest_restatement"].collect()]
+    assert report["check_not_null_latest_restatement_cik"].n_failures == ciks.count(None)
+    assert any(r.severity == "error" and not r.passed for r in report.values())
