@@ -29,8 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share."""
-    return _counted(lines.without_shared_lines(docs), docs)
+    """All documents; of the lines that ten or more of them share, only the first occurrence stays."""
+    return _counted(lines.without_shared_lines(docs, keep_first=True), docs)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

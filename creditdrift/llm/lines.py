@@ -7,6 +7,10 @@ not yet been found in enough documents. A line too frequent for one range
 runs on in the next; only the first and the last line of a range can do that,
 and their counts are added up afterwards. The result is a compressed bitmap
 for each document that loses lines, not text.
+
+A shared line goes everywhere, or with `keep_first` everywhere but in the
+first document that has it, at its first position there. So one copy of a text
+stays whole, however many there are.
 """
 
 from __future__ import annotations
@@ -44,10 +48,12 @@ def _identified(docs: DataFrame) -> DataFrame:
 class _Runs:
     """The occurrences of a range of lines, in order, batch after batch."""
 
-    def __init__(self, min_docs: int):
+    def __init__(self, min_docs: int, keep_first: bool = False):
         self.min_docs = min_docs
+        self.keep_first = keep_first
         self.last = None  # line, doc_id and doc_key of the last row
-        self.n_docs = 0  # of the line that is still running
+        self.first = None  # first row of the line that is still running
+        self.n_docs = 0  # its documents
         self.first_line = True
         self.held: list[np.ndarray] = []  # its rows, until it has enough documents
 
@@ -59,7 +65,7 @@ class _Runs:
     def close(self, edge: bool) -> Iterator[pa.RecordBatch]:
         """End the running line. `edge`: it may have more occurrences in another range."""
         if edge:
-            yield self.rows("count", np.array([[self.last[0], 0, 0, 0]]), self.n_docs)
+            yield self.rows("count", self.first[None, :], self.n_docs)
             if self.held:
                 yield self.rows("open", np.concatenate(self.held))
         self.held, self.n_docs, self.first_line = [], 0, False
@@ -73,6 +79,8 @@ class _Runs:
             new_doc[0] = tuple(rows[0, :3]) != self.last
         elif self.last is not None:
             yield from self.close(edge=self.first_line)
+        if not goes_on:
+            self.first = rows[0]
         starts = np.flatnonzero(changed)
         counts = np.add.reduceat(new_doc.astype(np.int64), starts)
         ends = np.append(starts[1:], len(rows))
@@ -83,24 +91,30 @@ class _Runs:
             yield from self.close(edge=self.first_line)
             inner = np.repeat(counts >= self.min_docs, ends - starts)
             inner[: ends[0]] = inner[starts[-1] :] = False
+            if self.keep_first:
+                inner &= (rows != np.repeat(rows[starts], ends - starts, axis=0)).any(axis=1)
             if inner.any():
                 yield self.rows("drop", rows[inner])
+            self.first = rows[starts[-1]]
             yield from self._extend(rows[starts[-1] :], int(counts[-1]))
         self.last = tuple(rows[-1, :3])
 
     def _extend(self, rows: np.ndarray, n_docs: int) -> Iterator[pa.RecordBatch]:
         self.n_docs += n_docs
-        self.held.append(rows)
+        # A repeated document has the same row again, and keeps its line as well.
+        self.held.append(rows[(rows != self.first).any(axis=1)] if self.keep_first else rows)
         if self.n_docs >= self.min_docs:
             yield self.rows("drop", np.concatenate(self.held))
             self.held = []
 
 
-def shared_lines(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame:
+def shared_lines(docs: DataFrame, min_docs: int = MIN_DOCUMENTS, keep_first: bool = False) -> DataFrame:
     """Positions (doc_id, doc_key, pos) of all lines whose key is found in at least `min_docs` documents.
 
     Lines without a key (blank ones) are never shared. Documents are told
     apart by `doc_id` and text, so an exactly repeated row counts once.
+    `keep_first` leaves out the first position of each shared line, in order
+    of `doc_id`, `doc_key` and `pos`.
     """
     lines = (
         _identified(docs)
@@ -111,7 +125,7 @@ def shared_lines(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame:
     )
 
     def stream(batches):
-        runs = _Runs(min_docs)
+        runs = _Runs(min_docs, keep_first)
         for batch in batches:
             if batch.num_rows:
                 yield from runs.take(np.column_stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns]))
@@ -125,9 +139,13 @@ def shared_lines(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame:
         "shared-lines",
     )
     # At most two lines of each range get here.
-    shared = found.where("state = 'count'").groupBy("line").agg(F.sum("n_docs").alias("total")).where(F.col("total") >= min_docs)
+    edges, place = found.where("state = 'count'"), F.struct("doc_id", "doc_key", "pos")
+    shared = edges.groupBy("line").agg(F.sum("n_docs").alias("total"), F.min(place).alias("first")).where(F.col("total") >= min_docs)
     later = found.where("state = 'open'").join(shared, "line", "left_semi")
-    return found.where("state = 'drop'").unionByName(later).select("doc_id", "doc_key", "pos")
+    dropped = found.where("state = 'drop'").unionByName(later).select("doc_id", "doc_key", "pos")
+    if keep_first:  # each range has left out its own first row, and only one of them is the first of all
+        dropped = dropped.unionByName(edges.join(shared, "line").where(place != F.col("first")).select("doc_id", "doc_key", "pos"))
+    return dropped
 
 
 @F.pandas_udf(BinaryType())
@@ -145,13 +163,13 @@ def _from_bitmap(bitmaps: pd.Series) -> pd.Series:
     return bitmaps.map(lambda b: np.unpackbits(np.frombuffer(zlib.decompress(b), dtype=np.uint8), bitorder="little").astype(bool))
 
 
-def keep_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame:
+def keep_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCUMENTS, keep_first: bool = False) -> DataFrame:
     """A row (doc_id, doc_key, keep) for each document that loses lines.
 
     `keep` is a zlib-compressed bitmap, lowest bit first, with a bit for each
     line: 0 drops it. Lines behind the last dropped one stay.
     """
-    dropped = shared_lines(docs, min_docs).groupBy("doc_id", "doc_key").agg(F.collect_set("pos").alias("dropped"))
+    dropped = shared_lines(docs, min_docs, keep_first).groupBy("doc_id", "doc_key").agg(F.collect_set("pos").alias("dropped"))
     return dropped.select("doc_id", "doc_key", _to_bitmap("dropped").alias("keep"))
 
 
@@ -177,9 +195,12 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
 
-def without_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame:
-    """`docs` without the lines found in at least `min_docs` documents, and with `n_lines` and `n_dropped`."""
-    return apply_bitmaps(docs, keep_bitmaps(docs, min_docs))
+def without_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCUMENTS, keep_first: bool = False) -> DataFrame:
+    """`docs` without the lines found in at least `min_docs` documents, and with `n_lines` and `n_dropped`.
+
+    With `keep_first`, the first occurrence of each of these lines stays.
+    """
+    return apply_bitmaps(docs, keep_bitmaps(docs, min_docs, keep_first))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,6 +117,34 @@ def test_shared_lines_equal_a_plain_count(docs, texts):
     assert sum(r.n_dropped for r in got.values()) >= 12
 
 
+def test_first_occurrence_of_shared_lines_stays(spark):
+    # Invented texts: twelve copies of one, a line that all share, and a repeated row.
+    copied = "first made-up line\nsecond made-up line\nfirst made-up line"
+    rows = [(k, copied) for k in range(5, 17)] + [(k, f"own {k}\nFirst made-up line") for k in range(20, 32)] + [(5, copied)]
+    want = {5: "first made-up line\nsecond made-up line", **{k: "" for k in range(6, 17)}, **{k: f"own {k}" for k in range(20, 32)}}
+    got = lines.without_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string"), keep_first=True).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted([*want.items(), (5, want[5])])
+
+
+def test_first_occurrence_is_found_across_ranges_and_batches(spark):
+    # Few different lines over many ranges, so that most of them run on from one range to the next.
+    r = random.Random(4)
+    texts = {k: "\n".join(r.choice("abcd") for _ in range(3)) for k in range(400)}
+    seen, want = set(), {}
+    for k, t in texts.items():
+        want[k] = "\n".join(x for x in t.split("\n") if not (x in seen or seen.add(x)))
+    for size in ("7", "10000"):
+        before = {s: spark.conf.get(s) for s in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.adaptive.coalescePartitions.enabled")}
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            got = lines.without_shared_lines(spark.createDataFrame([*texts.items()], "doc_id bigint, text string"), keep_first=True)
+            assert {x.doc_id: x.text for x in got.collect()} == want
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 def test_similar_texts_equal_all_pairs(docs, texts):
     def runs(t):
         w = WORD.findall(t)
