@@ -66,8 +66,22 @@ def passes_mod97(account: Column) -> Column:
 
 
 def _is_account(match: Column) -> Column:
-    account = F.replace(match, F.lit(" "), F.lit(""))
-    return F.when(F.length(account).between(15, 34), passes_mod97(account)).otherwise(False)
+    return passes_mod97(F.replace(match, F.lit(" "), F.lit("")))
+
+
+#: Countries by the length of their account numbers, without blanks.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO FK GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """An account number as long as its country has it, so that words and numbers behind it stay out."""
+    kinds = (f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in ACCOUNT_LENGTHS.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(kinds)})(?![A-Za-z0-9])"
 
 
 @dataclass(frozen=True)
@@ -91,7 +105,7 @@ BASE = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, 0.6, "phone|call|tel|mobile|fax"),
 )
 ADDED = (
-    Kind("account", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _is_account, 0.9, "iban|account|bank|konto"),
+    Kind("account", _account_pattern(), _is_account, 0.9, "iban|account|bank|konto"),
     Kind("social", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: F.lit(True), 0.3, "ssn|social security"),
 )
 CONTEXT_BONUS = 0.3

@@ -217,6 +217,10 @@ def test_personal_data_is_confirmed(spark):
         "4111 1111 1111 1111 and 4111 1111 1111 1112": "card:0:19",
         "call +1 (555) 123-4567-": "phone:5:22",
         "IBAN DE89 3704 0044 0532 0130 00, not DE88 3704 0044 0532 0130 00": "account:5:32",
+        "DE89 3704 0044 0532 0130 00 Please": "account:0:27",
+        "DE89 3704 0044 0532 0130 00 EUR 100": "account:0:27",
+        "GB82WEST12345698765432 12 NO93 8601 1117 947 DE89370400440532013000": "account:0:22,account:26:44,account:45:67",
+        "DE89 3704 0044 0532 0130 001": "",
         "ssn 123-45-6789": "social:4:15",
         "number 123-45-6789": "",
         "9" * 20_000 + "a" * 20_000: "",
