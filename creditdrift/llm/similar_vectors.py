@@ -3,8 +3,10 @@
 Iterative quantisation learns rotations after which the signs of a vector's
 components are a balanced binary code that keeps angles well. The codes are
 cut into bands, each band is a hash table, and vectors that agree in a band
-are compared by their cosine. Rotations are fitted on a bounded sample; every
-vector is coded, looked up and compared.
+are compared by their cosine. Vectors of each length have rotations of their
+own, fitted on a bounded sample; every vector is coded, looked up and compared
+with those of its length. A length with few vectors needs no codes: all of
+them are compared.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditdrift.llm.links import bucket_links, linked_rows, shared_buckets
+from creditdrift.llm.links import CHUNK, bucket_links, linked_rows, shared_buckets
 from creditdrift.llm.storage import written
 
 COSINE = 0.93
-#: Vectors that the rotations are fitted on.
+#: Vectors of a length that its rotations are fitted on.
 SAMPLE = 20_000
 #: Bits of a band; 24 bands find 96 % of pairs at a cosine of 0.93 and nearly all from 0.96 on.
 BAND_BITS = 16
@@ -66,8 +68,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPL
     directly), `component_id` (the smallest `vec_id` that links lead to, its
     own included) and `kept` (whether that is its own). Vectors that are null,
     zero or have a null or non-finite component link with nothing, nor do
-    those without a label or with another length than the longest in the
-    sample. Rows that share a `vec_id` are separate vectors.
+    those without a label. Only vectors of equal length can be near. Rows that
+    share a `vec_id` are separate vectors.
     """
     usable = _usable(F.col("embedding")) & F.col("label").isNotNull()
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("embedding"))
@@ -76,28 +78,33 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPL
         rows.where("id is not null").groupBy("id").agg(F.count("*").alias("weight"), F.first("label").alias("label"), F.first("embedding").alias("embedding")),
         "vectors",
     )
-    some = [r["embedding"] for r in sets.select("embedding").orderBy(F.xxhash64("id")).limit(sample).collect()]
-    size = max(map(len, some), default=0)
-    mean, turned = fit_rotations(_unit([v for v in some if len(v) == size]), bands, band_bits) if some else (None, None)
+    size = F.size("embedding")
+    fits = {}
+    for n, _ in sets.groupBy(size).count().where(F.col("count") > CHUNK).collect():
+        some = sets.where(size == n).select("embedding").orderBy(F.xxhash64("id")).limit(sample).collect()
+        fits[n] = fit_rotations(_unit([r["embedding"] for r in some]), bands, band_bits)
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights = 1 << np.arange(band_bits)
         for batch in batches:
-            if len(batch):
-                bits = (_unit(list(batch["embedding"])) - mean) @ turned > 0
-                codes = bits.reshape(len(batch), bands, band_bits) @ weights
-                yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "codes": list(codes)})
+            for n, part in batch.groupby(batch["embedding"].map(len)):
+                codes = np.zeros((len(part), 1), dtype=np.int64)  # one bucket for all
+                if n in fits:
+                    mean, turned = fits[n]
+                    bits = (_unit(list(part["embedding"])) - mean) @ turned > 0
+                    codes = bits.reshape(len(part), bands, band_bits) @ weights
+                yield pd.DataFrame({"id": part["id"], "label": part["label"], "size": n, "codes": list(codes)})
 
     def alike(group: list) -> np.ndarray:
         units = _unit(group)
         return units @ units.T >= cosine
 
-    fitting = sets.where(F.size("embedding") == size)
     label = sets.schema["label"].dataType.simpleString()
-    codes = fitting.select("id", "label", "embedding").mapInPandas(code, f"id bigint, label {label}, codes array<bigint>")
-    keys = codes.select("id", "label", F.posexplode("codes").alias("band", "code")).select("id", F.xxhash64("label", "band", "code").alias("bucket"))
+    codes = sets.select("id", "label", "embedding").mapInPandas(code, f"id bigint, label {label}, size int, codes array<bigint>")
+    keys = codes.select("id", "label", "size", F.posexplode("codes").alias("band", "code"))
+    keys = keys.select("id", F.xxhash64("label", "size", "band", "code").alias("bucket"))
     buckets = written(shared_buckets(written(keys, "codes")), "buckets")
-    links = bucket_links(buckets, fitting.select("id", "weight", "embedding"), "embedding", alike)
+    links = bucket_links(buckets, sets.select("id", "weight", "embedding"), "embedding", alike)
     out = linked_rows(rows.select("vec_id", "id"), "vec_id", sets, links)
     return out.select("vec_id", "n_links", F.col("first").alias("component_id"), F.col("vec_id").eqNullSafe(F.col("first")).alias("kept"))
 

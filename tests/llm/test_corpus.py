@@ -159,6 +159,18 @@ def test_similar_texts_equal_all_pairs(docs, texts):
     assert kept == texts.keys() - {1, 2, 3}
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    # One long vector among many short ones, a near pair of another length, and more short ones than are compared at once.
+    r = np.random.default_rng(2)
+    base = r.normal(size=(400, 16))
+    pair = r.normal(size=24)
+    vectors = [*base, *(base + r.normal(size=base.shape) * 0.01), r.normal(size=17), pair, pair * 1.5 + 0.001]
+    rows = [(k, [float(x) for x in v], 1) for k, v in enumerate(vectors)]
+    got = {x.vec_id: x for x in similar_vectors.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    assert all(got[k].n_links >= 1 and got[k + 400].component_id == got[k].component_id for k in range(400))
+    assert [got[k].n_links for k in (800, 801, 802)] == [0, 1, 1]
+
+
 def test_similar_vectors_equal_all_pairs(spark):
     r = np.random.default_rng(1)
     base = r.normal(size=(40, 16))
