@@ -2,8 +2,8 @@
 
 For each kind a regular expression proposes spans. Digits or letters are then
 checked: the parts of an address, the Luhn digit of a card, the mod-97 digits
-of a bank account. Words shortly before a span raise its score, and a kind
-without a checksum needs them to count at all. All of it is built from Spark
+of a bank account. Words near a span, on either side, raise its score, and a
+kind without a checksum needs them to count at all. All of it is built from Spark
 SQL expressions, and every text is searched as a whole.
 """
 
@@ -136,6 +136,19 @@ def _starts(sizes: Column) -> Column:
     return let(F.ceil(F.sqrt(F.size(sizes))).cast("int"), all_starts)
 
 
+def _around(parts: Column, i: Column) -> Column:
+    """The `CONTEXT_CHARS` characters on each side of part `i` of a text, with a line break between the sides.
+
+    So many parts always hold so many characters: every other one is a match,
+    of two characters at least. This reads only what is near, where a search
+    from the start of the text would make many matches in a long text slow.
+    """
+    n = F.lit(CONTEXT_CHARS)
+    before = F.transform(F.slice(parts, F.greatest(i - n, F.lit(0)) + 1, F.least(i, n)), lambda p: F.right(p, n))
+    after = F.transform(F.slice(parts, i + 2, n), lambda p: F.left(p, n))
+    return F.concat_ws("\n", F.right(F.array_join(before, ""), n), F.left(F.array_join(after, ""), n))
+
+
 def spans_of(text: Column, kind: Kind) -> Column:
     """The spans of one kind in `text`: structs of kind, start, end (exclusive, in code points) and score."""
     marked = F.regexp_replace(text, kind.pattern, f"{_MARK}$0{_MARK}")
@@ -146,7 +159,7 @@ def spans_of(text: Column, kind: Kind) -> Column:
         starts = let(F.transform(parts, F.length), _starts)
 
         def span(match: Column, k: Column, start: Column) -> Column:
-            near = F.lower(F.right(F.get(parts, 2 * k), F.lit(CONTEXT_CHARS))).rlike(kind.context)
+            near = F.lower(_around(parts, 2 * k + 1)).rlike(kind.context)
             score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
             return F.struct(
                 F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(match)).alias("end"), F.least(score, F.lit(1.0)).alias("score")

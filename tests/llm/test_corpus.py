@@ -235,6 +235,10 @@ def test_personal_data_is_confirmed(spark):
         "DE89 3704 0044 0532 0130 001": "",
         "ssn 123-45-6789": "social:4:15",
         "number 123-45-6789": "",
+        "SSN: 123-45-6789, 987-65-4321": "social:5:16,social:18:29",
+        "123-45-6789 (SSN)": "social:0:11",
+        "ssn" + "." * 38 + "123-45-6789" + "." * 38 + "ssn": "",
+        "ssn" + "." * 37 + "123-45-6789": "social:40:51",
         "9" * 20_000 + "a" * 20_000: "",
     }
     rows = [(k, t) for k, t in enumerate([*cases, None])]
