@@ -133,12 +133,13 @@ class Model:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, float(np.dot(self.features(text), self.weights))))))
 
 
-def learn(texts: list[tuple[str, int]]) -> Model:
+def learn(texts: list[tuple[str, int]], sizes: dict[int, int] | None = None) -> Model:
     """Learn a model from texts and their labels (1: toxic).
 
     Every other text goes into the dictionaries, and the rest into the
     weights. Without texts of both classes, the model gives every text the
-    score of the only class there is, or 0.
+    score of the only class there is, or 0. `sizes` says how many texts those
+    of each class stand for, if `texts` is a sample that changes their shares.
     """
     seen, unseen = texts[::2], texts[1::2]
     toxic, ordinary = ([t for t, y in seen if y == k] for k in (1, 0))
@@ -150,11 +151,15 @@ def learn(texts: list[tuple[str, int]]) -> Model:
     )
     x = np.array([model.features(t) for t, _ in unseen])
     y = np.array([label for _, label in unseen], dtype=float)
+    given = Counter(label for _, label in texts)
+    sizes = sizes or given
+    share = {k: sizes[k] / n * len(texts) / sum(sizes.values()) for k, n in given.items()}
+    counts = np.array([share[label] for _, label in unseen])
     weights = np.zeros(x.shape[1])
     for _ in range(40):  # Newton's steps for a logistic regression
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - y) + 0.1 * weights
-        weights -= np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + 0.1 * np.eye(len(weights)), slope)
+        slope = x.T @ (counts * (p - y)) + 0.1 * weights
+        weights -= np.linalg.solve((x * (counts * (p * (1 - p) + 1e-9))[:, None]).T @ x + 0.1 * np.eye(len(weights)), slope)
     model.weights = weights
     return model
 
@@ -168,15 +173,19 @@ def learn_from(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, longest
     """Learn a model from at most `sample` labelled documents of each class that are not held out.
 
     `labels` has doc_id and toxic (0, 1 or null). Texts over `longest`
-    characters are left out here; scoring reads all texts as a whole.
+    characters are left out here; scoring reads all texts as a whole. Each
+    class weighs as much as it has labelled documents, so that the threshold
+    means the same however many there are.
     """
     known = labels.where("toxic in (0, 1)").select(F.col("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-    rows = docs.where(~held_out(F.col("doc_id")) & (F.length("text") <= longest)).select("doc_id", "text").join(known, "doc_id")
+    open_docs = docs.where(~held_out(F.col("doc_id")))
+    sizes = {r["toxic"]: r["count"] for r in open_docs.select("doc_id").join(known, "doc_id").groupBy("toxic").count().collect()}
+    rows = open_docs.where(F.length("text") <= longest).select("doc_id", "text").join(known, "doc_id")
     order = F.xxhash64("doc_id")
     texts = []
     for label in (1, 0):
         texts += [(r["text"], label) for r in rows.where(F.col("toxic") == label).orderBy(order, "text").limit(sample).collect()]
-    return learn(texts)
+    return learn(texts, sizes)
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:

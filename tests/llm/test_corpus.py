@@ -285,6 +285,13 @@ def test_toxic_texts_are_recognised():
     assert toxicity.learn([]).score("anything") < 0.5
 
 
+def test_scores_keep_the_share_of_toxic_texts(spark):
+    # Made-up texts that say nothing about their label: the share of toxic ones, a tenth, is all there is to learn.
+    docs = spark.range(2_000).selectExpr("id AS doc_id", "'the same invented words' AS text")
+    labels = spark.range(2_000).selectExpr("id AS doc_id", "int(id % 10 = 0) AS toxic")
+    assert toxicity.learn_from(docs, labels, sample=100).score("the same invented words") == pytest.approx(0.1, abs=0.04)
+
+
 def test_operators_accept_empty_tables(spark, tokenizer_file):
     empty = spark.createDataFrame([], DOCS)
     assert packing.pack_documents(empty, tokenizer_file).isEmpty()
