@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditdrift.llm.samples import sampled
 from creditdrift.llm.storage import written
 
 #: Rows that the split points are chosen from, split points of a node, and sampled rows that need no further split.
@@ -135,7 +136,7 @@ class Index:
     def __init__(self, rows: DataFrame, sample: int = SAMPLE, fan: int = FAN, leaf: int = LEAF, chunk_rows: int = CHUNK_ROWS):
         spark = rows.sparkSession
         self.partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        some = rows.select("vector").orderBy(F.xxhash64("id")).limit(sample).collect()
+        some = sampled(rows.select("id", "vector"), sample, rows.count(), "id").collect()
         tree = Tree()
         tree.grow(np.unique(np.array([r["vector"] for r in some], dtype=np.float64), axis=0), fan, leaf)
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditdrift.llm.links import CHUNK, bucket_links, linked_rows, shared_buckets
+from creditdrift.llm.samples import sampled
 from creditdrift.llm.storage import written
 
 COSINE = 0.93
@@ -80,8 +81,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPL
     )
     size = F.size("embedding")
     fits = {}
-    for n, _ in sets.groupBy(size).count().where(F.col("count") > CHUNK).collect():
-        some = sets.where(size == n).select("embedding").orderBy(F.xxhash64("id")).limit(sample).collect()
+    for n, count in sets.groupBy(size).count().where(F.col("count") > CHUNK).collect():
+        some = sampled(sets.where(size == n).select("id", "embedding"), sample, count, "id").collect()
         fits[n] = fit_rotations(_unit([r["embedding"] for r in some]), bands, band_bits)
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

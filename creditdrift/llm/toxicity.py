@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from creditdrift.llm.samples import sampled
 from creditdrift.llm.tokens import small_batches
 
 #: Labelled texts of each class that a model is learned from, and the longest text among them.
@@ -178,13 +179,19 @@ def learn_from(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, longest
     means the same however many there are.
     """
     known = labels.where("toxic in (0, 1)").select(F.col("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-    open_docs = docs.where(~held_out(F.col("doc_id")))
-    sizes = {r["toxic"]: r["count"] for r in open_docs.select("doc_id").join(known, "doc_id").groupBy("toxic").count().collect()}
-    rows = open_docs.where(F.length("text") <= longest).select("doc_id", "text").join(known, "doc_id")
-    order = F.xxhash64("doc_id")
+    open_docs = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text")
+    # Texts stay where they are until it is clear which of them are in the sample.
+    lengths = open_docs.select("doc_id", F.length("text").alias("length")).join(known, "doc_id")
+    short = F.count_if(F.col("length") <= longest).alias("short")
+    sizes = {r["toxic"]: r for r in lengths.groupBy("toxic").agg(F.count("*").alias("all"), short).collect()}
     texts = []
     for label in (1, 0):
-        texts += [(r["text"], label) for r in rows.where(F.col("toxic") == label).orderBy(order, "text").limit(sample).collect()]
+        if label in sizes:
+            able = lengths.where((F.col("toxic") == label) & (F.col("length") <= longest)).select("doc_id")
+            chosen = sampled(able, sample, sizes[label]["short"], "doc_id").distinct()  # `sample` ids at most
+            rows = open_docs.where(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id")
+            texts += [(r["text"], label) for r in rows.orderBy(F.xxhash64("doc_id"), "text").limit(sample).collect()]
+    sizes = {label: r["all"] for label, r in sizes.items()}
     return learn(texts, sizes)
 
 
