@@ -11,8 +11,9 @@ ids equal those of `Tokenizer.encode(text, add_special_tokens=False)`.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+import sys
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ class Encoder:
     what it forgets costs time but no results.
     """
 
-    def __init__(self, tokenizer_file: str, cache_words: int = 250_000):
+    def __init__(self, tokenizer_file: str, cache_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -52,11 +53,17 @@ class Encoder:
 
     def _forget(self) -> None:
         """Keep only words seen in several batches, or none if those fill half the memory by themselves."""
-        again = self._batches[: len(self._slots)] > 1
-        kept = [w for w, more in zip(self._slots, again.tolist()) if more]
-        self._start()
-        if len(kept) <= self._cache_words // 2:
-            self._remember(kept)
+        again = np.flatnonzero(self._batches[: len(self._slots)] > 1)
+        if len(again) > self._cache_words // 2:
+            again = again[:0]
+        chosen, sizes = set(again.tolist()), self._sizes[again]
+        words = [w for w, slot in self._slots.items() if slot in chosen]  # in the order of their slots
+        ends = np.cumsum(sizes)
+        ids = self._ids[np.repeat(self._starts[again] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        self._start(max(1 << 16, len(ids)))
+        self._slots.update(zip(words, range(len(words))))
+        self._ids[: len(ids)], self._used = ids, len(ids)
+        self._starts[: len(words)], self._sizes[: len(words)] = ends - sizes, sizes
 
     def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of `words`, one behind the other, and the number of ids of each."""
@@ -104,7 +111,7 @@ class Encoder:
         leads = np.ones(len(codes), dtype=np.int64)
         leads[bounds[:-1] - bounds[0]] = 0
         codes = codes * 2 + leads
-        names = flat.dictionary.to_pylist()
+        names = flat.dictionary.to_numpy(zero_copy_only=False).tolist()
         seen = np.zeros(2 * len(names), dtype=bool)
         seen[codes] = True
         kinds = np.flatnonzero(seen)
@@ -129,13 +136,19 @@ class Encoder:
         return np.concatenate(parts), counts
 
 
-@lru_cache(maxsize=1)
 def encoder(tokenizer_file: str) -> Encoder:
-    """The encoder of this worker process; its tasks share the remembered words."""
-    return Encoder(tokenizer_file)
+    """The encoder of this worker process; its tasks share the remembered words.
+
+    This function reaches each task by value, with global names of its own, so
+    what tasks share lies in a module that only this process knows.
+    """
+    shared = sys.modules.setdefault("corpus encoders", ModuleType("corpus encoders")).__dict__
+    if tokenizer_file not in shared:
+        shared[tokenizer_file] = Encoder(tokenizer_file)
+    return shared[tokenizer_file]
 
 
-def small_batches(batches, column: str = "text", max_bytes: int = 1_000_000):
+def small_batches(batches, column: str = "text", max_bytes: int = 2_000_000):
     """Cut Arrow batches so that each holds about `max_bytes` of text at most, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
