@@ -67,6 +67,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         .sortWithinPartitions("doc_id")
         .mapInArrow(encode, _SCHEMA)
         .write.option("compression", "zstd")
+        .option("parquet.compression.codec.zstd.level", 1)  # encoded ids hardly shrink further at higher levels
         .option("parquet.writer.version", "PARQUET_2_0")
         .option("parquet.enable.dictionary", "true")
         .option("parquet.block.size", ROW_GROUP_BYTES)
