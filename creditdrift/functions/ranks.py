@@ -1,63 +1,60 @@
-"""Exact global ranks without gathering all rows into one task.
+"""Exact ranks without gathering all rows in one task.
 
 A global window (`Window.orderBy(...)` with no partition) sends every row to
-one task. `counts_below` computes the same ranks in parallel:
+one task. `counts_below` finds the same ranks in parallel, by one method at
+every size:
 
-1. One aggregate sketches each ranked column (`percentile_approx`) into up to
-   `buckets - 1` cut points. A row's bucket is the number of cut points
-   strictly below its value; it never decreases as the value grows, so every
-   row of a lower bucket holds a strictly smaller value.
-2. Rows are ranked inside their bucket by a window partitioned by bucket.
-3. A table of bucket sizes (at most `buckets` rows, whatever the data size)
-   gives each bucket the number of rows below it.
+1. Rows are counted per distinct value, so that ties are combined before they
+   are shuffled.
+2. Each value has a bucket by its magnitude. The bucket never decreases as the
+   value grows, so lower buckets hold smaller values only. Buckets are narrow
+   (about half a percent of a value), and their number has a fixed bound.
+3. Values are added up inside their bucket, and bucket sizes over all buckets.
 
-The sketch only balances the buckets; the counts are exact whatever it
-returns. Values must not be NaN.
+Values must not be NaN.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Values closer to 0 than this share a bucket; about so many buckets lie between a value and its triple.
+_SMALLEST = 1e-9
+_STEPS = 200
 
-def counts_below(df: DataFrame, columns: dict[str, str], buckets: int = 512, accuracy: int = 10_000) -> DataFrame:
-    """For each `out: col` add `out` = rows whose `col` is strictly smaller, and `out_n` = rows with a value.
 
-    Rows with a NULL in `col` get NULL in `out`. Negate a column to count
-    strictly greater values.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    sketch = df.agg(
-        *[F.percentile_approx(col, probs, accuracy).alias(f"_cuts_{out}") for out, col in columns.items()],
-        *[F.count(col).alias(f"{out}_n") for out, col in columns.items()],
-    )
-    placed = df.crossJoin(F.broadcast(sketch)).withColumns(
-        {f"_bucket_{out}": _bucket(f"_cuts_{out}", col) for out, col in columns.items()}
-    ).drop(*[f"_cuts_{out}" for out in columns])
-    result = placed
-    for out, col in columns.items():
-        bucket = f"_bucket_{out}"
-        sizes = placed.where(F.col(col).isNotNull()).groupBy(bucket).agg(F.count(F.lit(1)).alias("_size"))
-        before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select(bucket, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-        inside = Window.partitionBy(bucket).orderBy(col)
-        result = (
-            result.withColumn("_inside", F.rank().over(inside) - 1)
-            .join(F.broadcast(offsets), bucket, "left")
-            .withColumn(out, F.when(F.col(col).isNotNull(), F.col("_offset") + F.col("_inside")).cast("long"))
-            .drop(bucket, "_inside", "_offset")
-        )
-    return result
+def _bucket(value: Column) -> Column:
+    return (F.signum(value) * F.floor(F.log1p(F.abs(value) / _SMALLEST) * _STEPS)).cast("long")
+
 
+def counts_below(df: DataFrame, col: str, out: str, group: str) -> DataFrame:
+    """Add `out`, the rows of the same `group` whose `col` is strictly smaller, and `<out>_n`, its rows with a value.
 
-def _bucket(cuts: str, col: str) -> "F.Column":
-    """Number of cut points strictly below the row's value; NULL for a NULL value."""
-    value = F.col(col)
-    return F.when(value.isNotNull(), F.size(F.filter(cuts, lambda c: c < value)))
+    Both are NULL for a row whose `col` or `group` is NULL. Negate a column to
+    count strictly greater values.
+    """
+    values = df.where(F.col(col).isNotNull()).groupBy(group, col).agg(F.count(F.lit(1)).alias("_rows"))
+    values = values.withColumn("_bucket", _bucket(F.col(col)))
+    earlier = (Window.unboundedPreceding, -1)
+    every = Window.partitionBy(group)
+    sizes = values.groupBy(group, "_bucket").agg(F.sum("_rows").alias("_size"))
+    offsets = sizes.select(
+        group,
+        "_bucket",
+        F.coalesce(F.sum("_size").over(every.orderBy("_bucket").rowsBetween(*earlier)), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(every).alias(f"{out}_n"),
+    )
+    inside = Window.partitionBy(group, "_bucket").orderBy(col).rowsBetween(*earlier)
+    ranks = (
+        values.withColumn("_inside", F.coalesce(F.sum("_rows").over(inside), F.lit(0)))
+        .join(offsets, [group, "_bucket"])
+        .select(group, col, (F.col("_offset") + F.col("_inside")).cast("long").alias(out), f"{out}_n")
+    )
+    return df.join(ranks, [group, col], "left").select(*df.columns, out, f"{out}_n")
 
 
-def percent_rank_from(below: str, n: str) -> "F.Column":
+def percent_rank_from(below: str, n: str) -> Column:
     """(rows strictly before) / (n - 1), 0 when n is 1: the value of `percent_rank()`."""
     return F.when(F.col(below).isNull(), F.lit(None).cast("double")).when(
         F.col(n) > 1, F.col(below).cast("double") / (F.col(n) - F.lit(1)).cast("double")

@@ -22,13 +22,16 @@ from creditdrift.operators import ranking as R
 from creditdrift.operators import ratios as X
 from creditdrift.operators import serving as V
 from creditdrift.operators import staging as S
+from creditdrift.plans import backtest as K
 from creditdrift.plans import build as B
+from creditdrift.plans import changes as C
 from creditdrift.plans import ingest as I
 from creditdrift.plans import snapshot as N
+from creditdrift.plans.catchup import catch_up
 from creditdrift.plans.model import CreditModel
 from creditdrift.sources import landing as L
 from creditdrift.sources import merge as U
-from creditdrift.sources.tables import Warehouse, read_table, replace_table
+from creditdrift.sources.tables import Warehouse, new_version, read_table, replace_table, warehouse_root
 from creditdrift.streaming import landing as ST
 
 # The export time a snapshot job stamps when none is given.
@@ -56,6 +59,11 @@ def _stored(spark: SparkSession, folder: str) -> I.Stored:
     )
 
 
+def _own_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse for one run, so that a job over a folder starts from its tables and not from what others published."""
+    return Warehouse(spark, f"{warehouse_root(spark).rstrip('/')}/runs/{new_version()}")
+
+
 # ------------------------------------------------------------------ load
 
 
@@ -111,6 +119,16 @@ def ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     return I.ingest_run(spark, _stored(spark, folder), _landing(spark, folder)).report
 
 
+def catch_up_loads(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load a landing of several days, a day at a time.
+
+    Name a `warehouse` to continue from what the last run published there, or
+    to resume a run that was stopped; without one, the tables of `folder` are
+    the start.
+    """
+    return catch_up(spark, _stored(spark, folder), _landing(spark, folder), warehouse or _own_warehouse(spark))
+
+
 def subset_entities(spark: SparkSession, folder: str, tickers: DataFrame | None = None) -> DataFrame:
     """Cut companies, facts and filings to a ticker list (default: the configured basket)."""
     wanted = tickers if tickers is not None else read_table(spark, folder, "basket").select("ticker")
@@ -135,6 +153,28 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return built.ranking
 
 
+def ingest_then_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's load, then credit metrics updated for the companies it touched and checked against a full rebuild."""
+    wh, stored = _own_warehouse(spark), _stored(spark, folder)
+    built = CreditModel(spark, stored.companies, stored.facts, stored.filings, warehouse=wh).credit_metrics
+    return C.load_and_update(spark, stored, _landing(spark, folder), built, wh)[0]
+
+
+def ranking_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the ranking of the stored tables, refresh with today's landing, and compare the two."""
+    wh, stored = _own_warehouse(spark), _stored(spark, folder)
+    model = CreditModel(spark, stored.companies, stored.facts, stored.filings, warehouse=wh)
+    model.stress_ranking  # writes it
+    wh.publish(model.written["stress_ranking"])
+    return C.refresh_and_compare(spark, stored, _landing(spark, folder), wh)[0]
+
+
+def ranking_backtest(spark: SparkSession, folder: str, since: _dt.date = _dt.date.fromisoformat(DEFAULTS.export_since)) -> DataFrame:
+    """The ranking as it stood at each quarter end since `since`."""
+    stored = _stored(spark, folder)
+    return K.ranking_backtest(spark, stored.companies, stored.facts, stored.filings, since)
+
+
 def incremental_credit_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Credit metrics after today's fact landing, rebuilding only the companies it changed."""
     model = _model(spark, folder, materialise=True)
@@ -509,3 +549,13 @@ def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     model = _model(spark, folder, materialise=True)
     snap = N.export_snapshot(spark, model.stress_ranking, model.credit_metrics, DEFAULT_EXPORTED_AT)
     return N.report_refresh(spark, snap, read_table(spark, folder, "display_names"))
+
+
+def report_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Export a snapshot, load newer data without a new export, and make the report from the snapshot."""
+    wh, stored = _own_warehouse(spark), _stored(spark, folder)
+    model = CreditModel(spark, stored.companies, stored.facts, stored.filings, warehouse=wh)
+    N.export_snapshot(spark, model.stress_ranking, model.credit_metrics, DEFAULT_EXPORTED_AT, warehouse=wh)
+    I.ingest_run(spark, stored, _landing(spark, folder), wh)
+    report = N.serve_report(spark, read_table(spark, folder, "display_names"), warehouse=wh)
+    return report.where(F.col("dataset") != "snapshot_meta").select("dataset", "rows")

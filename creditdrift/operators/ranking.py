@@ -7,8 +7,7 @@ coverage falls. Companies whose window is current and long enough are scored
 
 All per-company steps are keyed by cik and run where the credit table is
 partitioned. Scoring compares companies with each other and runs at company
-grain (one row per company): with plain windows up to a checked number of
-companies, and bucket by bucket in parallel beyond it, exact either way.
+grain (one row per company), exact and in parallel at every size.
 `approx_stress_scores` trades exactness for fewer passes: sketched percent
 ranks inside a stated error.
 """
@@ -165,21 +164,26 @@ def with_freshness(df: DataFrame) -> DataFrame:
     )
 
 
-def newest_period(fct: DataFrame) -> DataFrame:
-    """One row: the newest period_end in the whole credit table."""
-    return fct.agg(F.max("period_end").alias("_newest"))
+def newest_period(fct: DataFrame, group: Column | None = None) -> DataFrame:
+    """The newest period_end in the whole credit table, or one row for each `group` of it."""
+    newest = F.max("period_end").alias("_newest")
+    return fct.agg(newest) if group is None else fct.groupBy(group.alias("_group")).agg(newest)
 
 
-def with_eligibility(df: DataFrame, fct: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
-    """Add is_current and has_enough_history, measured against the newest date in the data."""
-    newest = F.broadcast(newest_period(fct))
+def with_eligibility(df: DataFrame, fct: DataFrame, t: Thresholds = DEFAULTS, group: Column | None = None) -> DataFrame:
+    """Add is_current and has_enough_history, measured against the newest date in the data, or in the row's `group`."""
+    newest = newest_period(fct, group)
     current = F.coalesce(days_between("latest_period", "_newest") <= t.max_age_days, F.lit(False))
     enough = (
         current
         & (F.col("quarters_in_window") >= t.min_quarters)
         & (days_between("window_start", "latest_period") <= t.max_window_span_days)
     )
-    return df.crossJoin(newest).withColumns({"is_current": current, "has_enough_history": enough}).drop("_newest")
+    if group is None:
+        dated = df.crossJoin(F.broadcast(newest))  # one row
+    else:
+        dated = df.withColumn("_group", group).join(newest, "_group")
+    return dated.withColumns({"is_current": current, "has_enough_history": enough}).drop("_newest", "_group")
 
 
 def with_drift(df: DataFrame) -> DataFrame:
@@ -204,63 +208,28 @@ def _score(raw: Column) -> Column:
     return round_half_away((F.lit(100.0) * raw) / F.lit(2.0), 1)
 
 
-# Most companies the scoring windows may hold in one task; larger sets are ranked bucket by bucket.
-SINGLE_TASK_COMPANY_LIMIT = 250_000
-
-
-def with_stress_scores(df: DataFrame, single_task_limit: int = SINGLE_TASK_COMPANY_LIMIT, buckets: int = 512) -> DataFrame:
+def with_stress_scores(df: DataFrame, group: Column | None = None) -> DataFrame:
     """Exact percent-rank score and rank among companies with enough history.
 
-    The eligible companies are counted first (one row each, so a cheap job).
-    Up to `single_task_limit` of them are ranked with `percent_rank()` and
-    `rank()` windows, which hold them in one task; above it the same values
-    come from `functions.ranks.counts_below`, which ranks bucket by bucket
-    in parallel. Either way the result is exact.
+    The values are those of `percent_rank()` and `rank()` over all eligible
+    companies, or over those of the same `group`. They are counted in parallel
+    (see `functions.ranks`), so no task holds all companies.
     """
-    eligible = df.where(F.col("has_enough_history")).limit(single_task_limit + 1).count()
-    if eligible <= single_task_limit:
-        return _scores_by_window(df)
-    return _scores_by_buckets(df, buckets)
-
-
-def _scores_by_window(df: DataFrame) -> DataFrame:
-    elig = F.col("has_enough_history")
-    by_lev = Window.partitionBy(elig).orderBy(F.col("leverage_slope_per_yr").asc())
-    by_cov = Window.partitionBy(elig).orderBy(F.col("coverage_slope_per_yr").desc())
-    raw = F.percent_rank().over(by_lev) + F.percent_rank().over(by_cov)
-    by_raw = Window.partitionBy(elig).orderBy(F.col("_raw").desc())
-    return (
-        df.withColumn("_raw", raw)
-        .withColumns(
-            {
-                "stress_score": F.when(elig, _score(F.col("_raw"))),
-                "stress_rank": F.when(elig, F.rank().over(by_raw).cast("long")),
-            }
-        )
-        .drop("_raw")
-    )
-
-
-def _scores_by_buckets(df: DataFrame, buckets: int) -> DataFrame:
     elig = F.col("has_enough_history")
     base = df.withColumns(
         {
+            "_group": F.when(elig, F.lit(0) if group is None else group),
             "_lev": F.when(elig, F.col("leverage_slope_per_yr")),
             "_neg_cov": F.when(elig, -F.col("coverage_slope_per_yr")),
         }
     )
-    ranked = counts_below(base, {"_lev_below": "_lev", "_cov_below": "_neg_cov"}, buckets)
+    ranked = counts_below(counts_below(base, "_lev", "_lev_below", "_group"), "_neg_cov", "_cov_below", "_group")
     raw = percent_rank_from("_lev_below", "_lev_below_n") + percent_rank_from("_cov_below", "_cov_below_n")
-    with_raw = ranked.withColumn("_raw", raw).withColumn("_neg_raw", -F.col("_raw"))
-    higher = counts_below(with_raw, {"_higher": "_neg_raw"}, buckets)
-    return higher.withColumns(
-        {
-            "stress_score": F.when(elig, _score(F.col("_raw"))),
-            "stress_rank": F.when(elig, F.col("_higher") + F.lit(1)).cast("long"),
-        }
-    ).drop(
-        "_lev", "_neg_cov", "_lev_below", "_cov_below", "_lev_below_n", "_cov_below_n",
-        "_raw", "_neg_raw", "_higher", "_higher_n",
+    higher = counts_below(ranked.withColumn("_raw", raw).withColumn("_neg_raw", -F.col("_raw")), "_neg_raw", "_higher", "_group")
+    return higher.select(
+        *[c for c in df.columns if c not in ("stress_score", "stress_rank")],
+        F.when(elig, _score(F.col("_raw"))).alias("stress_score"),
+        F.when(elig, F.col("_higher") + F.lit(1)).cast("long").alias("stress_rank"),
     )
 
 
@@ -323,18 +292,21 @@ def ranking_inputs(
     metrics: DataFrame,
     t: Thresholds = DEFAULTS,
     newest_from: DataFrame | None = None,
+    group: Column | None = None,
 ) -> DataFrame:
     """Per-company window summary with freshness, eligibility, drift and status (no scores).
 
     `newest_from` is the credit table to take the newest date from when `fct`
     is a re-partitioned copy (the global maximum needs no partitioning).
+    `group`, an expression of `cik`, keeps groups of companies apart that
+    share no newest date.
     """
     summary = window_summary(recent_usable(fct, t))
     with_periods = summary.join(latest_filed_periods(filings), "cik", "left").join(
         latest_fact_periods(metrics), "cik", "left"
     )
     newest = fct if newest_from is None else newest_from
-    return with_rank_status(with_drift(with_eligibility(with_freshness(with_periods), newest, t)))
+    return with_rank_status(with_drift(with_eligibility(with_freshness(with_periods), newest, t, group)))
 
 
 def stress_ranking(

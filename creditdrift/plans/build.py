@@ -138,6 +138,27 @@ def daily_refresh(
     return loaded, built
 
 
+def updated_credit_metrics(
+    spark: SparkSession,
+    credit_metrics: DataFrame,
+    touched: DataFrame,
+    companies: DataFrame,
+    facts: DataFrame,
+    filings: DataFrame,
+    t: Thresholds = DEFAULTS,
+) -> DataFrame:
+    """Credit metrics with the rows of `touched` companies (cik) built anew from the given tables.
+
+    A company's credit metrics depend only on its own facts and its company
+    rows, so those of all other companies carry over unchanged.
+    """
+    changed = small_side(touched)
+    own_facts = facts.join(changed, "cik", "left_semi")
+    rebuilt = CreditModel(spark, companies, own_facts, filings, t, materialise=False).credit_metrics
+    cols = credit_metrics.columns
+    return credit_metrics.join(changed, "cik", "left_anti").select(*cols).unionByName(rebuilt.select(*cols))
+
+
 def incremental_credit_metrics(
     spark: SparkSession,
     credit_metrics: DataFrame,
@@ -147,18 +168,16 @@ def incremental_credit_metrics(
     fact_docs: DataFrame,
     t: Thresholds = DEFAULTS,
     s: LoadSettings = LOAD_DEFAULTS,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Credit metrics after an upsert, recomputing only companies whose facts changed.
+    """Credit metrics after an upsert of `fact_docs`, recomputing only companies whose facts changed.
 
-    A company's credit metrics depend only on its own facts and its company
-    row, so rows of untouched companies carry over unchanged and the result
-    equals a full rebuild from the merged facts.
+    The result equals a full rebuild from the merged facts, and is published
+    as a whole.
     """
-    batch = L.flatten_facts(fact_docs, companies, s)
-    changed = small_side(U.changed_companies(facts, batch))
-    merged = U.merge_upsert(facts, batch.select(*facts.columns), "fact_key")
-    touched_facts = merged.join(changed, "cik", "left_semi")
-    rebuilt = CreditModel(spark, companies, touched_facts, filings, t, materialise=False).credit_metrics
-    cols = credit_metrics.columns
-    kept = credit_metrics.join(changed, "cik", "left_anti").select(*cols)
-    return kept.unionByName(rebuilt.select(*cols))
+    wh = warehouse or Warehouse(spark)
+    batch = spark.read.parquet(wh.write(L.flatten_facts(fact_docs, companies, s).select(*facts.columns), "landed/facts"))
+    merged = U.merge_upsert(facts, batch, "fact_key")
+    touched = spark.read.parquet(wh.write(U.changed_companies(facts, batch), "touched_companies"))
+    updated = updated_credit_metrics(spark, credit_metrics, touched, companies, merged, filings, t)
+    return wh.write_published(updated, "credit_metrics")

@@ -1,8 +1,8 @@
 """The daily load: refresh companies, upsert facts and filings from the landing.
 
-Each table is written as a new version and published only after its write
-committed, so a stop midway leaves the previous published tables in place
-and a rerun computes the same tables from them.
+The three tables are written as one new version and published together, so a
+stop midway leaves the previous tables in place and a rerun computes the same
+tables from them. `last_tables` gives the next load what the last one left.
 """
 
 from __future__ import annotations
@@ -48,6 +48,20 @@ class LoadResult:
     filings: DataFrame
     report: DataFrame
     errors: DataFrame
+    fact_batch: DataFrame
+
+    @property
+    def stored(self) -> Stored:
+        return Stored(self.companies, self.facts, self.filings)
+
+
+TABLES = "tables"
+
+
+def last_tables(spark: SparkSession, warehouse: Warehouse | None = None) -> Stored | None:
+    """The tables as the last load published them, or None before the first load."""
+    found = (warehouse or Warehouse(spark)).read_set(TABLES, "companies", "facts", "filings")
+    return None if found is None else Stored(**found)
 
 
 def load_companies(landing: Landing) -> DataFrame:
@@ -76,33 +90,33 @@ def ingest_run(
     warehouse: Warehouse | None = None,
     s: LoadSettings = LOAD_DEFAULTS,
 ) -> LoadResult:
-    """Run the load and publish companies, facts and filings, each whole.
+    """Run the load and publish companies, facts and filings together.
 
-    Flattening uses the refreshed companies. The report has one row per
-    table with its row count after the run and the number of new keys.
+    Flattening uses the refreshed companies. Every landed document is parsed
+    once: the flattened batches are written and read back. The report has one
+    row per table with its row count after the run and the number of new keys.
     """
     wh = warehouse or Warehouse(spark)
     version = new_version()
     L.warn_unresolved(L.unresolved_tickers(landing.ticker_map, landing.basket))
 
     errors = wh.write_published(L.landed_doc_errors(landing.fact_docs, landing.submission_docs, s), "landed_doc_errors", version)
-
-    companies = wh.write_published(load_companies(landing), "companies", version)
-    fact_batch = L.flatten_facts(landing.fact_docs, companies, s).select(*schemas.FACT_COLUMNS)
-    filing_batch = L.flatten_filings(landing.submission_docs, companies, s).select(*schemas.FILING_COLUMNS)
-
-    facts_path = wh.write(
-        U.merge_upsert(stored.facts.select(*schemas.FACT_COLUMNS), fact_batch, "fact_key"), "facts", version
-    )
-    filings_path = wh.write(
-        U.merge_upsert(stored.filings.select(*schemas.FILING_COLUMNS), filing_batch, "filing_key"),
-        "filings",
+    new_companies = spark.read.parquet(wh.write(load_companies(landing), "landed/companies", version))
+    fact_batch = L.flatten_facts(landing.fact_docs, new_companies, s).select(*schemas.FACT_COLUMNS)
+    fact_batch = spark.read.parquet(wh.write(fact_batch, "landed/facts", version))
+    filing_batch = L.flatten_filings(landing.submission_docs, new_companies, s).select(*schemas.FILING_COLUMNS)
+    filing_batch = spark.read.parquet(wh.write(filing_batch, "landed/filings", version))
+
+    loaded = wh.write_set(
+        {
+            "companies": new_companies,
+            "facts": U.merge_upsert(stored.facts.select(*schemas.FACT_COLUMNS), fact_batch, "fact_key"),
+            "filings": U.merge_upsert(stored.filings.select(*schemas.FILING_COLUMNS), filing_batch, "filing_key"),
+        },
+        TABLES,
         version,
     )
-    wh.publish(facts_path)
-    wh.publish(filings_path)
-    facts = spark.read.parquet(facts_path)
-    filings = spark.read.parquet(filings_path)
+    companies, facts, filings = loaded["companies"], loaded["facts"], loaded["filings"]
 
     def sizes(name: str, after: DataFrame, fresh: DataFrame) -> DataFrame:
         return after.agg(F.count(F.lit(1)).cast("long").alias("rows")).crossJoin(
@@ -114,4 +128,4 @@ def ingest_run(
         .unionByName(sizes("facts", facts, U.new_keys(stored.facts, fact_batch, "fact_key")))
         .unionByName(sizes("filings", filings, U.new_keys(stored.filings, filing_batch, "filing_key")))
     )
-    return LoadResult(companies, facts, filings, report, errors)
+    return LoadResult(companies, facts, filings, report, errors, fact_batch)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from creditdrift.config import DEFAULTS, Thresholds
 from creditdrift.operators import metrics as M
@@ -26,6 +26,9 @@ from creditdrift.sources.tables import Warehouse, new_version, read_table
 class CreditModel:
     """Derived tables of the credit model, built lazily from companies, facts and filings."""
 
+    #: An expression of `cik` that names groups of companies to be ranked apart; None ranks all together.
+    ranked_apart: Column | None = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -123,11 +126,11 @@ class CreditModel:
     def ranking_inputs(self) -> DataFrame:
         """One row per company, written before scoring: the scoring passes read it several times."""
         inputs = R.ranking_inputs(
-            self._fct_by_company, self.stage_filings, self.quarterly_metrics, self.t, newest_from=self.credit_metrics
+            self._fct_by_company, self.stage_filings, self.quarterly_metrics, self.t, self.credit_metrics, self.ranked_apart
         )
         return self._keep("ranking_inputs", inputs)
 
     @cached_property
     def stress_ranking(self) -> DataFrame:
-        ranked = R.with_stress_scores(self.ranking_inputs).select(*R.RANKING_COLUMNS)
+        ranked = R.with_stress_scores(self.ranking_inputs, self.ranked_apart).select(*R.RANKING_COLUMNS)
         return self._keep("stress_ranking", ranked)

@@ -149,3 +149,14 @@ def report_refresh(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def serve_report(
+    spark: SparkSession, display_names: DataFrame, filters: ReportFilters = ReportFilters(), warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Refresh the report from the snapshot published last; data loaded since then does not show."""
+    wh = warehouse or Warehouse(spark)
+    snapshot = read_snapshot(spark, wh)
+    if snapshot is None:
+        raise RuntimeError("no snapshot has been published yet: run export_snapshot first")
+    return report_refresh(spark, snapshot, display_names, filters, wh)

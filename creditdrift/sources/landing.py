@@ -62,12 +62,14 @@ def _cik_from_name() -> Column:
 def json_document(body: str, schema: T.StructType) -> Column:
     """The one JSON document in a column; NULL when the text is anything else.
 
-    The parser stops behind the first document it finds. Read as the elements
-    of an array, text behind the document is an error, and a second document
-    is a second element.
+    The parser stops behind the first document it finds and takes some words
+    for numbers. So the text is read as the only element of an array with a
+    field behind it: that field is reached only if all before it is valid.
     """
-    documents = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(F.size(documents) == 1, F.get(documents, F.lit(0)))
+    whole = T.StructType([T.StructField("documents", T.ArrayType(schema)), T.StructField("reached", T.IntegerType())])
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit('{"documents":['), F.col(body), F.lit('],"reached":1}')), whole, strict)
+    return F.when((parsed["reached"] == 1) & (F.size(parsed["documents"]) == 1), F.get(parsed["documents"], F.lit(0)))
 
 
 def newest_landings(docs: DataFrame, s: LoadSettings = LOAD_DEFAULTS) -> DataFrame:

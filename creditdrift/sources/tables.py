@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,20 +98,34 @@ class Warehouse:
         self.publish(path)
         return self.spark.read.parquet(path)
 
+    def versions(self, name: str) -> Iterator[tuple[str, bool]]:
+        """Names of the versions of `name`, newest first, and whether each is published."""
+        folder, fs = _fs(self.spark, f"{self.root}/{name}")
+        if fs.exists(folder):
+            found = (s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory())
+            for version in sorted(found, reverse=True):
+                marker, _ = _fs(self.spark, f"{self.path(name, version)}/{_MARKER}")
+                yield version, fs.exists(marker)
+
     def latest_path(self, name: str) -> str | None:
         """Path of the newest published version of `name`, or None."""
-        folder, fs = _fs(self.spark, f"{self.root}/{name}")
-        if not fs.exists(folder):
-            return None
-        versions = sorted(
-            (s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()),
-            reverse=True,
-        )
-        for v in versions:
-            marker, _ = _fs(self.spark, f"{self.root}/{name}/{v}/{_MARKER}")
-            if fs.exists(marker):
-                return f"{self.root}/{name}/{v}"
-        return None
+        return next((self.path(name, version) for version, published in self.versions(name) if published), None)
+
+    def write_set(self, tables: dict[str, DataFrame], name: str, version: str | None = None) -> dict[str, DataFrame]:
+        """Write several tables as one version of `name` and publish them with one marker.
+
+        Readers see all of the old tables or all of the new ones, never a mix.
+        """
+        path = self.path(name, version or new_version())
+        for table, df in tables.items():
+            df.write.parquet(f"{path}/{table}")
+        self.publish(path)
+        return {table: self.spark.read.parquet(f"{path}/{table}") for table in tables}
+
+    def read_set(self, name: str, *tables: str) -> dict[str, DataFrame] | None:
+        """Tables of the newest published version of `name`, or None when there is none."""
+        path = self.latest_path(name)
+        return None if path is None else {table: self.spark.read.parquet(f"{path}/{table}") for table in tables}
 
     def read(self, name: str) -> DataFrame | None:
         """The newest published version of `name`, or None when there is none."""
@@ -118,7 +133,6 @@ class Warehouse:
         return None if path is None else self.spark.read.parquet(path)
 
 
-
 def replace_table(spark: SparkSession, df: DataFrame, name: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace table `name` as a whole: write a new version, publish it, read it back.
 

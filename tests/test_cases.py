@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from creditdrift import jobs, schemas
+from creditdrift.functions.ranks import counts_below
 from creditdrift.operators import metrics as M
 from creditdrift.operators import periods as P
 from creditdrift.operators import ranking as R
@@ -298,15 +300,15 @@ def test_stress_ranking_cases(spark):
     assert got[1].drifting_toward_stress and got[4].drifting_toward_stress and not got[2].drifting_toward_stress
 
 
-def test_bucketed_ranks_equal_window_ranks(spark):
-    """The parallel path for large company sets gives exactly the window values."""
-    src = CreditModel.from_folder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), materialise=False)
-    inputs = src.ranking_inputs.cache()
-    by_window = {(r.cik, r.ticker): (r.stress_score, r.stress_rank) for r in R.with_stress_scores(inputs).collect()}
-    for buckets in (3, 512):
-        by_buckets = R.with_stress_scores(inputs, single_task_limit=0, buckets=buckets).collect()
-        assert {(r.cik, r.ticker): (r.stress_score, r.stress_rank) for r in by_buckets} == by_window
-    inputs.unpersist()
+def test_parallel_ranks_equal_window_ranks(spark):
+    """Ties, missing values and all magnitudes, in two groups; made-up numbers."""
+    rng = random.Random(8)
+    values = [0.0, -0.0, 1e-300, -1e-12, 5.0, 5.0, 5.000001, -7e30, None] + [rng.choice([rng.gauss(0, 1), round(rng.gauss(0, 1), 1)]) for _ in range(900)]
+    df = spark.createDataFrame([(k, k % 2, v) for k, v in enumerate(values)], "id int, part int, v double")
+    got = {r.id: (r.below, r.below_n) for r in counts_below(df, "v", "below", "part").collect()}
+    for k, v in enumerate(values):
+        same = [x for j, x in enumerate(values) if j % 2 == k % 2 and x is not None]
+        assert got[k] == ((None, None) if v is None else (sum(x < v for x in same), len(same)))
 
 
 def test_approx_ranking_keeps_every_column_and_row(spark):
