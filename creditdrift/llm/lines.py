@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType
 
+from creditdrift.llm.columns import set_aside
 from creditdrift.llm.storage import written
 
 MIN_DOCUMENTS = 10
@@ -176,8 +177,11 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCUMENTS, keep_first: boo
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """`docs` with the kept lines of each text, and with `n_lines` (before dropping) and `n_dropped`.
 
-    A null text is one empty line. All rows and columns stay.
+    A null text is one empty line. All rows and columns stay, but a column of
+    `docs` with one of the two names is replaced.
     """
+    docs, own = set_aside(docs, "doc_id", "text")
+    counts = ("n_lines", "n_dropped")
     keep = bitmaps.select(
         F.col("doc_id").alias("_id"), F.col("doc_key").alias("_key"), _from_bitmap("keep").alias("_keep")
     )
@@ -191,7 +195,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         .withColumn("_kept", F.when(F.col("_keep").isNotNull(), kept))
         .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)).cast("bigint"))
         .withColumn("text", F.when(F.col("_keep").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")))
-        .drop("doc_key", "_id", "_key", "_keep", "_lines", "_kept")
+        .select(*(c for name, c in own.items() if name not in counts), *counts)
     )
 
 
@@ -203,6 +207,12 @@ def without_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCUMENTS, keep_fi
     return apply_bitmaps(docs, keep_bitmaps(docs, min_docs, keep_first))
 
 
+def with_first_lines(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame:
+    """`docs`, its columns unchanged, in which only the first occurrence stays of each line that many documents share."""
+    rows, own = set_aside(docs, "doc_id", "text")
+    return without_shared_lines(rows, min_docs, keep_first=True).select(*own.values())
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What the documents of `folder` keep: the number of lines, of dropped lines, and a digest of the rest."""
     rows = without_shared_lines(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))

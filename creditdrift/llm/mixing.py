@@ -3,7 +3,7 @@
 The size of a corpus is fixed in words and shared among its sources by
 weight; small sources repeat, up to a limit. The documents of a source lie in
 blocks, by hash, and blocks are drawn in a permuted order until the target is
-met; the last block and the last document are taken in part. A tree then
+met; of the last block, only the first documents are taken, whole ones always. A tree then
 splits the drawn blocks among the output shards: at every node a multivariate
 hypergeometric draw decides how many blocks of each source go to either side,
 as if all blocks had been shuffled together, while every quota stays exact.
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditdrift.llm.columns import set_aside
 from creditdrift.llm.rules import let, words_of
 from creditdrift.llm.storage import written
 
@@ -28,6 +29,8 @@ MAX_REPEATS = 2
 BLOCK_WORDS = 1 << 20
 BLOCKS_PER_SHARD = 16
 SEED = 17
+#: What `mix` adds to its documents.
+ADDED = ("size", "source_size", "target", "taken", "whole", "shard", "shard_again")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = TOTAL_SHARE) -> DataFrame:
@@ -152,9 +155,12 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> Da
     any is repeated), and the output shards `shard` and `shard_again` of the
     first and the second taking, null where there is none. A null text has no
     words, a null source is a source of its own, and rows that share a
-    `doc_id` are taken or left each for itself. All rows and columns stay.
+    `doc_id` are taken or left each for itself. All rows and columns stay, but
+    a column of `docs` with one of the added names is replaced. A source's
+    total misses its target by half a document at most.
     """
     spark = docs.sparkSession
+    docs, own = set_aside(docs, "doc_id", "source", "text")
     rows = _sized(docs, seed)
     narrow = written(rows.select("source", "size", "ticket", F.col("doc_id").cast("bigint").alias("doc_id")), "sizes")
     # From here to the shards, a row is a source or a block.
@@ -208,10 +214,12 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> Da
     some = (
         parts.select("source_no", "block", "ticket", "doc_id", "size")
         .join(cut, ["source_no", "block"])
-        .withColumn("_extra", F.col("left") - F.coalesce(F.sum("size").over(inside), F.lit(0)))
+        .withColumn("_room", F.col("left") - F.coalesce(F.sum("size").over(inside), F.lit(0)))
+        # The document in which the target lies is taken if that ends closer to it.
+        .withColumn("_extra", F.when(F.col("_room") * 2 >= F.col("size"), F.col("size")).otherwise(0))
         # Rows alike in all of these can't be told apart: the first of them speaks for all.
         .groupBy("source_no", "ticket", F.col("doc_id").alias("_id"))
-        .agg(F.least(F.greatest(F.max("_extra"), F.lit(0)), F.max("size")).alias("_extra"))
+        .agg(F.max("_extra").alias("_extra"))
         .withColumnRenamed("source_no", "_no")
         .withColumnRenamed("ticket", "_ticket")
     )
@@ -229,34 +237,23 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> Da
         .withColumn("taken", F.when(F.col("whole"), F.col("size")).otherwise(0) + F.col("_again"))
         .withColumn("shard", F.when(F.col("whole"), F.col("shard_0")).otherwise(F.when(F.col("_again") > 0, F.col("shard_1"))))
         .withColumn("shard_again", F.when(F.col("whole") & (F.col("_again") > 0), F.col("shard_1")))
-        .select(*docs.columns, "size", "source_size", "target", "taken", "whole", "shard", "shard_again")
+        .select(*(c for name, c in own.items() if name not in ADDED), *ADDED)
     )
 
 
-def _first_words(text: Column, n: Column) -> Column:
-    """The first `n` words of a text with the white space before them."""
-    return F.array_join(F.slice(F.split(text, "(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])"), F.lit(1), n), "")
-
-
 def mixed_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The mix itself: the columns of `docs`, with a row for each taking of a document.
 
-    A document taken in part is cut behind its last taken word. Shards are
-    kept together, and each is shuffled in itself.
+    Documents without words are left out. Shards are kept together, and each
+    is shuffled in itself.
     """
-    rows = mix(docs, seed=seed)
-    rest = F.col("taken") - F.when(F.col("whole"), F.col("size")).otherwise(0)
-    first = F.when(F.col("whole"), F.col("size")).otherwise(rest)
-    takings = F.array(
-        F.struct(F.col("shard").alias("shard"), first.alias("n")), F.struct(F.col("shard_again").alias("shard"), rest.alias("n"))
-    )
-    text = F.when(F.col("_t.n") >= F.col("size"), F.col("text")).otherwise(_first_words(F.col("text"), F.col("_t.n").cast("int")))
-    out = rows.withColumn("_t", F.explode(takings)).where(F.col("_t.shard").isNotNull() & (F.col("_t.n") > 0)).withColumn("text", text)
+    rows, own = set_aside(docs, "doc_id", "source", "text")
+    takings = F.filter(F.array("shard", "shard_again"), lambda s: s.isNotNull())
+    out = mix(rows, seed=seed).where("taken > 0").select(*rows.columns, F.posexplode(takings).alias("turn", "shard"))
     return (
-        out.withColumn("_shard", F.col("_t.shard"))
-        .repartition("_shard")
-        .sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_shard", "doc_id", "_t.n"))
-        .select(*docs.columns)
+        out.repartition("shard")
+        .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "shard", "doc_id", "turn"))
+        .select(*own.values())
     )
 
 

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditdrift.llm.columns import set_aside
 from creditdrift.llm.links import bucket_links, linked_rows, shared_buckets
 from creditdrift.llm.storage import written
 from creditdrift.llm.tokens import small_batches
@@ -202,8 +203,9 @@ def without_similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc_key")).alias("first")
     classes = rows.groupBy(F.coalesce("component", "doc_key").alias("class"), F.col("component").isNull().alias("wordless"))
     kept = classes.agg(first).select(F.col("first.doc_key").alias("_key"))
+    docs, own = set_aside(docs, "doc_id", "text")
     keyed = docs.withColumn("_key", F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string")))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*own.values())
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from creditdrift.llm.columns import set_aside
 from creditdrift.llm.samples import sampled
 from creditdrift.llm.tokens import small_batches
 
@@ -209,8 +210,8 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
 def without_toxic_texts(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of `docs` whose text scores under the threshold."""
-    own = docs.withColumnRenamed("score", "_score")  # a column of that name would clash
-    return score_texts(own, model).where(F.col("score") < THRESHOLD).drop("score").toDF(*docs.columns)
+    rows, own = set_aside(docs, "text")
+    return score_texts(rows, model).where(F.col("score") < THRESHOLD).select(*own.values())
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -249,21 +249,86 @@ def test_personal_data_is_confirmed(spark):
         assert ",".join(f"{s.kind}:{s.start}:{s.end}" for s in spans) == want[r.doc_id]
 
 
+def plain_targets(sizes: dict) -> dict:
+    """One and a half times all words, shared by weight; what a source can't take more than twice goes to the others."""
+    weights = {s: (3, 1, 2)[k % 3] for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    full, total = set(), 1.5 * sum(sizes.values())
+    while True:
+        left = total - sum(2 * sizes[s] for s in full)
+        share = {s: 2 * sizes[s] if s in full else left * w / sum(v for t, v in weights.items() if t not in full) for s, w in weights.items()}
+        over = {s for s in sizes if s not in full and share[s] > 2 * sizes[s]}
+        if not over:
+            return share
+        full |= over
+
+
 def test_mix_meets_its_targets(docs, texts):
     rows = mixing.mix(docs, block_words=500).collect()
-    sizes, taken, target = Counter(), Counter(), {}
+    sizes, taken, target, largest = Counter(), Counter(), {}, Counter()
     for r in rows:
-        assert r.size == len(WORD.findall(texts[r.doc_id])) and 0 <= r.taken <= 2 * r.size
+        assert r.size == len(WORD.findall(texts[r.doc_id])) and r.taken in (0, r.size, 2 * r.size)
         sizes[r.source] += r.size
         taken[r.source] += r.taken
         target[r.source] = r.target
+        largest[r.source] = max(largest[r.source], r.size)
     assert len(rows) == len(texts)
-    assert sum(target.values()) == pytest.approx(1.5 * sum(sizes.values()))
-    assert all(abs(taken[s] - target[s]) <= 1 and target[s] <= 2 * sizes[s] + 1e-6 for s in target)
-    words = Counter()
+    assert target == pytest.approx(plain_targets(sizes))
+    assert all(abs(taken[s] - target[s]) <= largest[s] / 2 + 1 for s in target)
+    times = Counter()
     for r in mixing.mixed_documents(docs).collect():
-        words[r.source] += len(WORD.findall(r.text or ""))
-    assert all(abs(words[s] - target[s]) <= 1 for s in target)
+        assert (r.text or "") == texts[r.doc_id]
+        times[r.doc_id] += 1
+    again = {r.doc_id: r for r in mixing.mix(docs).collect()}
+    assert times == Counter({k: r.taken // r.size for k, r in again.items() if r.taken})
+
+
+def test_columns_named_like_the_operators_own_stay(spark, texts):
+    names = ["size", "source_size", "target", "taken", "whole", "shard", "shard_again", "ticket", "block", "left", "words", "turn", "source_no"]
+    names += ["_key", "_id", "_keep", "_lines", "_kept", "doc_key", "n_lines", "n_dropped", "line", "pos", "score", "_score", "id", "component", "first"]
+    rows = [(k, t, "s", *[f"{n}{k}" for n in names]) for k, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    for operator in (
+        mixing.mixed_documents,
+        lines.with_first_lines,
+        similar_texts.without_similar_texts,
+        lambda d: toxicity.without_toxic_texts(d, toxicity.learn([])),
+    ):
+        out = operator(docs)
+        assert out.columns == docs.columns
+        found = out.collect()
+        assert found and all(r[n] == f"{n}{r.doc_id}" for r in found for n in names)
+    assert mixing.mix(docs).columns == [c for c in docs.columns if c not in mixing.ADDED] + list(mixing.ADDED)
+
+
+def test_pipeline_keeps_clean_documents_and_packs_all_of_them(spark, tmp_path):
+    import corpus_pipeline
+
+    # Invented texts: one in five has an invented insult, and some are near copies of others.
+    def text(k):
+        bad = " zorgface quimpel " if k % 5 == 0 else " "
+        return invented(k, 80) + bad + invented(k + 9_000, 80)
+
+    texts = {k: text(k) for k in range(400)} | {400 + k: text(5 * k + 1) + " more" for k in range(20)} | {900: None}
+    spark.createDataFrame([(k, t, "en", "s", len(t or "")) for k, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    spark.createDataFrame([(k, 1, int(k < 400 and k % 5 == 0)) for k in texts if k % 2], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in pieces}
+    clean = {k for k in range(400) if k % 5} | {400 + k for k in range(20)}
+    assert len(kept - clean) <= 4
+    assert len(clean - {400 + k for k in range(20)} - kept) <= 4  # of near copies, the first one stays
+    places = defaultdict(list)
+    for r in pieces:
+        places[r.sequence_id].append((r.offset, r.length))
+    for spans in places.values():
+        end = 0
+        for offset, length in sorted(spans):
+            assert offset == end
+            end += length
+        assert end <= 1024
 
 
 def test_quotas_stay_exact(spark):
