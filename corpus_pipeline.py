@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents; of the lines that ten or more of them share, only the first occurrence stays."""
-    return _counted(lines.without_shared_lines(docs, keep_first=True), docs)
+    return _counted(lines.with_first_lines(docs), docs)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,9 +57,13 @@ STAGES = [
 ]
 
 
+#: Tasks of the next stage share a file by its row groups, so these are small.
+ROW_GROUP_BYTES = 16 << 20
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of `folder`."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = written(stage(spark, docs, folder), name.replace(" ", "-"), **{"parquet.block.size": str(ROW_GROUP_BYTES)})
     return docs
