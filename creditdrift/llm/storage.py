@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from creditdrift.sources.tables import shared_dir
 
@@ -18,6 +20,17 @@ def new_folder(spark, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def small_transfers(spark: SparkSession) -> Iterator[None]:
+    """Hand at most `BATCH_BYTES` to a Python worker at once, in jobs that run inside this block."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write `df` as Parquet to shared storage and read it back.
 
@@ -25,10 +38,6 @@ def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    before = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    try:
+    with small_transfers(spark):
         df.write.options(**{"compression": "zstd", **options}).parquet(path)
-    finally:
-        spark.conf.set(_BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)

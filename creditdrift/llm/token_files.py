@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditdrift.llm.storage import new_folder
+from creditdrift.llm.storage import new_folder, small_transfers
 from creditdrift.llm.tokens import encoder, small_batches
 
 #: Token id written behind each document.
@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encode(batches):
         encoded, part, before = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), 0
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, max_bytes=1_000_000):
             ids, counts = encoded(batch.column("text"))
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id)
@@ -61,20 +61,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             )
             before += int(bounds[-1])
 
-    (
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(encode, _SCHEMA)
-        .write.option("compression", "zstd")
-        .option("parquet.compression.codec.zstd.level", 1)  # encoded ids hardly shrink further at higher levels
-        .option("parquet.writer.version", "PARQUET_2_0")
-        .option("parquet.enable.dictionary", "true")
-        .option("parquet.block.size", ROW_GROUP_BYTES)
-        .option("parquet.page.size", PAGE_BYTES)
-        .option("parquet.page.row.count.limit", PAGE_ROWS)
-        .parquet(path)
-    )
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    encoded_rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, _SCHEMA)
+    with small_transfers(docs.sparkSession):
+        (
+            encoded_rows.write.option("compression", "zstd")
+            .option("parquet.compression.codec.zstd.level", 1)  # encoded ids hardly shrink further at higher levels
+            .option("parquet.writer.version", "PARQUET_2_0")
+            .option("parquet.enable.dictionary", "true")
+            .option("parquet.block.size", ROW_GROUP_BYTES)
+            .option("parquet.page.size", PAGE_BYTES)
+            .option("parquet.page.row.count.limit", PAGE_ROWS)
+            .parquet(path)
+        )
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
