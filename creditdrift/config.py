@@ -224,6 +224,7 @@ class Thresholds:
     )
     quarter_days: int = 91
     ytd_distance: int = 1000
+    annual_tolerance: float = 0.5
     senior_notes_carry_rows: int = 3
     min_debt_share_of_assets: float = 0.03
     trailing_quarters: int = 4
@@ -238,6 +239,7 @@ class Thresholds:
     high_coverage: float = 2.5
     elevated_leverage: float = 6.0
     elevated_coverage: float = 4.0
+    score_bands: tuple[int, ...] = (0, 50, 70, 85)
     bound_max_leverage: float = 60.0
     bound_min_coverage: float = 0.5
     bound_high_coverage: float = 100.0

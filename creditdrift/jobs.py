@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditdrift.config import DEFAULTS
+from creditdrift.operators import lineage as G
 from creditdrift.operators import metrics as M
 from creditdrift.operators import periods as P
 from creditdrift.operators import quality as Q
@@ -26,6 +27,7 @@ from creditdrift.plans import backtest as K
 from creditdrift.plans import build as B
 from creditdrift.plans import changes as C
 from creditdrift.plans import ingest as I
+from creditdrift.plans import retire as E
 from creditdrift.plans import snapshot as N
 from creditdrift.plans.catchup import catch_up
 from creditdrift.plans.model import CreditModel
@@ -175,6 +177,20 @@ def ranking_backtest(spark: SparkSession, folder: str, since: _dt.date = _dt.dat
     return K.ranking_backtest(spark, stored.companies, stored.facts, stored.filings, since)
 
 
+def score_foresight(spark: SparkSession, folder: str) -> DataFrame:
+    """How the companies of each score band stood one year later."""
+    stored = _stored(spark, folder)
+    return K.score_foresight(spark, stored.companies, stored.facts, stored.filings)
+
+
+def retire_companies(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load today's landing, archive companies that left the basket, and build from the rest.
+
+    Name a `warehouse` to continue from what the last run published there.
+    """
+    return E.retire_companies(spark, _stored(spark, folder), _landing(spark, folder), warehouse or _own_warehouse(spark))[0]
+
+
 def incremental_credit_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Credit metrics after today's fact landing, rebuilding only the companies it changed."""
     model = _model(spark, folder, materialise=True)
@@ -255,6 +271,12 @@ def discrete_quarters(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder, materialise=True).discrete_quarters
 
 
+def annual_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve-month figures that their four quarters do not add up to."""
+    model = _model(spark, folder, materialise=True)
+    return P.annual_reconciliation(model.flow_facts, model.discrete_quarters)
+
+
 # --------------------------------------------------------------- metrics
 
 
@@ -318,6 +340,20 @@ def credit_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder, materialise=True).credit_metrics
 
 
+def figure_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The filed figures behind every quarter's debt, EBITDA and interest."""
+    model = _model(spark, folder, materialise=True)
+    return G.figure_sources(
+        model.quarterly_metrics, model.latest_restatement, model.balance_facts, P.traced_quarters(model.flow_facts)
+    )
+
+
+def ratio_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why companies have no current ratios."""
+    model = _model(spark, folder, materialise=True)
+    return X.ratio_blockers(model.quarterly_metrics, model.stage_companies)
+
+
 def sector_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
     return X.sector_benchmarks(_model(spark, folder, materialise=True).credit_metrics)
 
@@ -492,6 +528,11 @@ def risk_level(spark: SparkSession, folder: str) -> DataFrame:
     return V.with_risk_level(_ranking(spark, folder)).select("cik", "ticker", "risk_level")
 
 
+def risk_headroom(spark: SparkSession, folder: str) -> DataFrame:
+    """How far ranked companies are from the High risk level."""
+    return V.risk_headroom(_ranking(spark, folder))
+
+
 def status_labels(spark: SparkSession, folder: str) -> DataFrame:
     return V.with_status_labels(_ranking(spark, folder)).select("cik", "ticker", "trend", "data_status", "reason")
 

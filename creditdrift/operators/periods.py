@@ -76,12 +76,12 @@ def ytd_difference(bucketed: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     )
 
 
-def discrete_quarters(flows: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
-    """One value per (cik, concept, period_end): a direct figure first, else a difference.
+def traced_quarters(flows: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """`discrete_quarters` with the period of the figure behind each value.
 
-    The lowest distance wins, so any direct figure beats a difference and the
-    length closest to 91 days wins among direct ones. Remaining ties go to
-    the later start, then the later end of the subtracted figure.
+    `period_start` is the start of that figure. `prior_end` is the end of the
+    figure that was subtracted from it, which has the same start; it is NULL
+    for a direct figure.
     """
     bucketed = bucket_duration(flows, t)
     direct = direct_quarters(bucketed, t).withColumn("prior_end", F.lit(None).cast("date"))
@@ -94,5 +94,42 @@ def discrete_quarters(flows: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     return (
         candidates.withColumn("_pick", F.row_number().over(w))
         .where(F.col("_pick") == 1)
-        .select("cik", "concept", "period_end", "val", "derivation")
+        .select("cik", "concept", "period_start", "period_end", "prior_end", "val", "derivation")
+    )
+
+
+def discrete_quarters(flows: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """One value per (cik, concept, period_end): a direct figure first, else a difference.
+
+    The lowest distance wins, so any direct figure beats a difference and the
+    length closest to 91 days wins among direct ones. Remaining ties go to
+    the later start, then the later end of the subtracted figure.
+    """
+    return traced_quarters(flows, t).select("cik", "concept", "period_end", "val", "derivation")
+
+
+def annual_reconciliation(flows: DataFrame, quarters: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Twelve-month figures that their discrete quarters do not add up to.
+
+    A year's quarters can come from other filings than the year itself, so a
+    restatement of one of them alone leaves a difference. Years without
+    exactly four quarters are listed too. Years meet quarters by the calendar
+    year of the quarter end, so each year reads only the few quarters near it.
+    """
+    keys = ("cik", "concept", "period_start", "period_end")
+    years = (
+        bucket_duration(flows, t)
+        .where(F.col("m") == 12)
+        .select(*keys, F.col("val").alias("annual_val"))
+        .withColumn("_year", F.explode(F.sequence(F.year("period_start"), F.year("period_end"))))
+    )
+    ends = quarters.select("cik", "concept", F.year("period_end").alias("_year"), F.col("period_end").alias("_end"), "val")
+    inside = F.col("_end").isNotNull() & (F.col("_end") > F.col("period_start")) & (F.col("_end") <= F.col("period_end"))
+    difference = F.col("annual_val") - F.col("quarters_sum")
+    return (
+        years.join(ends, ["cik", "concept", "_year"], "left")
+        .groupBy(*keys, "annual_val")
+        .agg(F.count_if(inside).alias("quarters"), F.sum(F.when(inside, F.col("val"))).alias("quarters_sum"))
+        .withColumn("difference", difference)
+        .where((F.col("quarters") != 4) | (F.abs("difference") > t.annual_tolerance))
     )

@@ -43,3 +43,13 @@ BUCKET_DURATION_SQL = with_ctes(QUARTER_CTES[:5], "SELECT * FROM bucketed")
 DIRECT_QUARTERS_SQL = with_ctes(QUARTER_CTES[:6], "SELECT * FROM direct_q")
 YTD_DIFFERENCE_SQL = with_ctes(QUARTER_CTES[:5] + [YTD_CTE], "SELECT * FROM ytd_q")
 DISCRETE_QUARTERS_SQL = with_ctes(QUARTER_CTES, "SELECT * FROM discrete_q")
+ANNUAL_RECONCILIATION_SQL = with_ctes(
+    QUARTER_CTES,
+    """SELECT *, annual_val - quarters_sum AS difference FROM (
+  SELECT y.cik, y.concept, y.period_start, y.period_end, y.val AS annual_val,
+         count(q.period_end) AS quarters, sum(q.val) AS quarters_sum
+  FROM bucketed y LEFT JOIN discrete_q q
+    ON q.cik = y.cik AND q.concept = y.concept AND q.period_end > y.period_start AND q.period_end <= y.period_end
+  WHERE y.m = 12 GROUP BY ALL)
+WHERE quarters <> 4 OR abs(annual_val - quarters_sum) > 0.5""",
+)

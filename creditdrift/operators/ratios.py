@@ -91,6 +91,61 @@ def credit_metrics(metrics: DataFrame, companies: DataFrame, t: Thresholds = DEF
     return rated.join(dims, "cik", "inner").select(*CREDIT_METRIC_COLUMNS)
 
 
+def ratio_blockers(metrics: DataFrame, companies: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """What keeps each company from current ratios, one row per reason; none for a company that has them.
+
+    Judged on the latest four quarters, the ones that a trailing sum needs:
+
+    * `no_quarters`: no quarter at all; `few_quarters`: under four of them;
+    * `outdated`: the latest one is too old, measured from the newest of all companies;
+    * `gap`: they lie too far apart;
+    * `debt`: none in the latest quarter; `depreciation`, `income`, `interest`: missing in one of the four;
+    * `loss`, `no_interest`: trailing EBITDA or interest is not above zero.
+
+    `last_period` tells when a missing input was last there.
+    """
+    latest_first = Window.partitionBy("cik").orderBy(F.col("period_end").desc())
+    rated = with_trailing_sums(metrics, t).withColumn("_recent", F.row_number().over(latest_first) <= t.trailing_quarters)
+    da, ebitda, interest = F.col("depreciation_amortization"), F.col("ebitda"), F.col("interest_expense")
+
+    def missing(what: Column) -> Column:
+        return F.bool_or(F.col("_recent") & what)
+
+    def last(column: str) -> Column:
+        return F.max(F.when(F.col(column).isNotNull(), F.col("period_end")))
+
+    state = rated.groupBy("cik").agg(
+        F.count_if("_recent").alias("quarters"),
+        F.max("period_end").alias("latest"),
+        F.min(F.when(F.col("_recent"), F.col("period_end"))).alias("first"),
+        F.max_by(F.struct("total_debt", "ttm_ebitda", "ttm_interest"), "period_end").alias("now"),
+        missing(da.isNull()).alias("no_da"),
+        missing(da.isNotNull() & ebitda.isNull()).alias("no_income"),
+        missing(interest.isNull()).alias("no_interest"),
+        last("total_debt").alias("debt_end"),
+        last("depreciation_amortization").alias("da_end"),
+        last("ebitda").alias("ebitda_end"),
+        last("interest_expense").alias("interest_end"),
+    )
+    newest = metrics.join(companies.select("cik"), "cik", "left_semi").agg(F.max("period_end").alias("newest"))
+    followed = companies.select("cik", "ticker").join(state, "cik", "left").crossJoin(F.broadcast(newest))  # one row
+    never = F.lit(None).cast("date")
+    reasons = [
+        ("no_quarters", F.col("latest").isNull(), never),
+        ("outdated", days_between("latest", "newest") > t.max_age_days, never),
+        ("few_quarters", F.col("quarters") < t.trailing_quarters, never),
+        ("gap", days_between("first", "latest") > t.trailing_max_span_days, never),
+        ("debt", F.col("latest").isNotNull() & F.col("now.total_debt").isNull(), F.col("debt_end")),
+        ("depreciation", F.col("no_da"), F.col("da_end")),
+        ("income", F.col("no_income"), F.col("ebitda_end")),
+        ("interest", F.col("no_interest"), F.col("interest_end")),
+        ("loss", F.col("now.ttm_ebitda") <= 0, never),
+        ("no_interest", F.col("now.ttm_interest") <= 0, never),
+    ]
+    found = F.array(*[F.when(holds, F.struct(F.lit(name).alias("blocker"), end.alias("last_period"))) for name, holds, end in reasons])
+    return followed.select("cik", "ticker", F.inline(F.array_compact(found)))
+
+
 def sector_benchmarks(fct: DataFrame) -> DataFrame:
     """Median and pooled leverage, and median coverage, of each sub-sector by calendar quarter.
 

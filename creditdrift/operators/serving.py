@@ -94,6 +94,31 @@ def with_risk_level(df: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     )
 
 
+def risk_headroom(ranking: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """How far each ranked company is from the High risk level.
+
+    `ebitda_fall` is the share of trailing EBITDA that can go, with debt and
+    interest as they are, before either ratio reaches its limit;
+    `binding_ratio` names the ratio that reaches it first. A negative share
+    is what a High company lacks. `years_to_high` carries the present trend
+    on from the latest period; it is NULL when neither ratio gets worse.
+    """
+    lev, cov = F.col("latest_debt_to_ebitda"), F.col("latest_interest_coverage")
+    lev_slope, cov_slope = F.col("leverage_slope_per_yr"), F.col("coverage_slope_per_yr")
+    by_leverage, by_coverage = 1 - lev / t.high_leverage, 1 - t.high_coverage / cov
+    years = F.least(
+        F.when(lev_slope > 0, (t.high_leverage - lev) / lev_slope),
+        F.when(cov_slope < 0, (t.high_coverage - cov) / cov_slope),
+    )
+    return with_risk_level(ranking.where(F.col("rank_status") == RANK_RANKED), t).select(
+        "cik",
+        "ticker",
+        F.least(by_leverage, by_coverage).alias("ebitda_fall"),
+        F.when(by_coverage < by_leverage, "coverage").otherwise("leverage").alias("binding_ratio"),
+        F.when(F.col("risk_level") == "High", 0.0).otherwise(years).alias("years_to_high"),
+    )
+
+
 def with_status_labels(df: DataFrame) -> DataFrame:
     """Display texts: trend, data status and the reason a company is not fully current."""
     ranked = F.col("rank_status") == F.lit(RANK_RANKED)

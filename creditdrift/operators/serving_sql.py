@@ -116,3 +116,15 @@ SNAPSHOT_META_SQL = with_ctes(
     " (SELECT CAST(count(*) AS BIGINT) FROM ranking) AS ranking_rows,"
     " (SELECT CAST(count(*) AS BIGINT) FROM history) AS metric_rows",
 )
+RISK_HEADROOM_SQL = with_ctes(
+    SERVING_CTES,
+    """SELECT cik, ticker,
+  CASE WHEN latest_debt_to_ebitda / 8 < 2.5 / latest_interest_coverage THEN 1 - 2.5 / latest_interest_coverage
+       ELSE 1 - latest_debt_to_ebitda / 8 END AS ebitda_fall,
+  CASE WHEN latest_debt_to_ebitda / 8 < 2.5 / latest_interest_coverage THEN 'coverage' ELSE 'leverage' END AS binding_ratio,
+  CASE WHEN latest_debt_to_ebitda >= 8 OR latest_interest_coverage < 2.5 THEN 0.0
+       ELSE least(CASE WHEN leverage_slope_per_yr > 0 THEN (8 - latest_debt_to_ebitda) / leverage_slope_per_yr END,
+                  CASE WHEN coverage_slope_per_yr < 0 THEN (2.5 - latest_interest_coverage) / coverage_slope_per_yr END)
+  END AS years_to_high
+FROM ranking WHERE rank_status = 'ranked'""",
+)

@@ -16,8 +16,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditdrift.config import DEFAULTS, Thresholds
+from creditdrift.config import DEFAULTS, RANK_RANKED, Thresholds
 from creditdrift.operators import staging as S
+from creditdrift.operators.serving import with_risk_level
 from creditdrift.plans.model import CreditModel
 from creditdrift.sources.tables import Warehouse
 
@@ -96,3 +97,46 @@ def ranking_backtest(
     newest = facts.agg(F.max("filed")).first()[0]
     until = max(since - dt.timedelta(days=1), dt.date.fromisoformat(newest)) if newest else since - dt.timedelta(days=1)
     return DatedModel(spark, companies, facts, filings, t, warehouse, since=since, until=until).dated_ranking
+
+
+def score_foresight(
+    spark: SparkSession,
+    companies: DataFrame,
+    facts: DataFrame,
+    filings: DataFrame,
+    t: Thresholds = DEFAULTS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """How the companies of each score band stood one year later, at every quarter end that is a year old.
+
+    Both rankings come from what had been filed by then. A company is
+    followed if it is ranked at both dates. `turned_high` counts those that
+    were not at the High risk level and are a year later.
+    """
+    first, last = facts.agg(F.min("filed"), F.max("filed")).first()
+    since, until = (dt.date.fromisoformat(d or "1970-01-01") for d in (first, last))
+    if not first:
+        until -= dt.timedelta(days=1)
+    model = DatedModel(spark, companies, facts, filings, t, warehouse, since=since, until=until)
+    ranked = with_risk_level(model.dated_ranking.where(F.col("rank_status") == RANK_RANKED), t).select(
+        "as_of", "cik", "ticker", "stress_score", F.col("latest_debt_to_ebitda").alias("leverage"),
+        F.col("latest_interest_coverage").alias("coverage"), (F.col("risk_level") == "High").alias("high"),
+    )
+    later = ranked.select(
+        F.add_months("as_of", -12).alias("_month"), "cik", "ticker", *[F.col(c).alias(f"{c}_later") for c in ("leverage", "coverage", "high")]
+    ).select(F.last_day("_month").alias("as_of"), "*").drop("_month")
+    band = F.greatest(*[F.when(F.col("stress_score") >= b, F.lit(b)) for b in t.score_bands])
+    followed, calm = F.col("high_later").isNotNull(), ~F.col("high")
+    return (
+        ranked.where(F.add_months("as_of", 12) <= F.lit(until))
+        .join(later, ["as_of", "cik", "ticker"], "left")
+        .groupBy("as_of", band.alias("min_score"))
+        .agg(
+            F.count(F.lit(1)).alias("companies"),
+            F.count_if(followed).alias("followed"),
+            F.count_if(followed & calm).alias("not_high"),
+            F.count_if(calm & F.col("high_later")).alias("turned_high"),
+            F.median(F.col("leverage_later") - F.col("leverage")).alias("median_leverage_change"),
+            F.median(F.col("coverage_later") - F.col("coverage")).alias("median_coverage_change"),
+        )
+    )

@@ -123,9 +123,12 @@ class Warehouse:
         return {table: self.spark.read.parquet(f"{path}/{table}") for table in tables}
 
     def read_set(self, name: str, *tables: str) -> dict[str, DataFrame] | None:
-        """Tables of the newest published version of `name`, or None when there is none."""
-        path = self.latest_path(name)
-        return None if path is None else {table: self.spark.read.parquet(f"{path}/{table}") for table in tables}
+        """Tables of the newest published version of `name` that holds them all, or None when there is none."""
+        for version, published in self.versions(name):
+            paths = {table: f"{self.path(name, version)}/{table}" for table in tables}
+            if published and all(fs.exists(p) for p, fs in (_fs(self.spark, path) for path in paths.values())):
+                return {table: self.spark.read.parquet(path) for table, path in paths.items()}
+        return None
 
     def read(self, name: str) -> DataFrame | None:
         """The newest published version of `name`, or None when there is none."""
