@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encode(batches):
         encoded, part, before = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), 0
-        for batch in small_batches(batches, max_bytes=1_000_000):
+        for batch in small_batches(batches, max_bytes=1_500_000):
             ids, counts = encoded(batch.column("text"))
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id)

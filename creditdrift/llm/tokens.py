@@ -120,7 +120,7 @@ class Encoder:
             self._forget()
         self._remember([w for w in words if w not in self._slots])
         slot_of = np.zeros(2 * len(names), dtype=np.int64)
-        slot_of[kinds] = np.fromiter((self._slots[w] for w in words), dtype=np.int64, count=len(words))
+        slot_of[kinds] = np.fromiter(map(self._slots.__getitem__, words), dtype=np.int64, count=len(words))
         self._batches[slot_of[kinds]] += 1
         slots = slot_of[codes]
         sizes = self._sizes[slots]
