@@ -260,8 +260,8 @@ class LoadSettings:
     tags: tuple[str, ...] = LOADED_TAGS
     forms: tuple[str, ...] = PERIODIC_FORMS
     file_name_pattern: str = r"^CIK[0-9]{10}\.json\z"
-    # Largest lookup table (rows) that may be broadcast to every task.
-    broadcast_row_limit: int = 2_000_000
+    # Largest lookup table (bytes of its rows) that may be broadcast to every executor.
+    broadcast_bytes: int = 128 << 20
 
 
 LOAD_DEFAULTS = LoadSettings()

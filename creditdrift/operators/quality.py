@@ -2,8 +2,9 @@
 
 A check returns its violating rows; an empty result passes. Blocking checks
 (severity 'error') stop publication; monitors (severity 'warn') are reported
-only. Each check is an aggregate or an anti-join planned by Spark; the
-quality report unions their failure counts into one 31-row table.
+only. Each check is an aggregate or an anti-join planned by Spark. The quality
+report counts all checks that judge single rows in one pass over each table,
+and unions the failure counts into one 31-row table.
 """
 
 from __future__ import annotations
@@ -144,10 +145,14 @@ def check_relationships(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _other_derivation() -> Column:
+    return F.col("derivation").isNotNull() & ~F.col("derivation").isin(*ACCEPTED_DERIVATIONS)
+
+
 def check_accepted_derivation(discrete: DataFrame) -> DataFrame:
     """Derivation labels other than direct and ytd_diff, with counts; NULL passes."""
     return (
-        discrete.where(F.col("derivation").isNotNull() & ~F.col("derivation").isin(*ACCEPTED_DERIVATIONS))
+        discrete.where(_other_derivation())
         .groupBy("derivation")
         .agg(F.count(F.lit(1)).cast("long").alias("n"))
     )
@@ -158,16 +163,19 @@ def check_negative_debt(fct: DataFrame) -> DataFrame:
     return fct.where(F.col("total_debt") < 0).select("quarter_id", "ticker", "total_debt")
 
 
-def monitor_ratio_bounds(fct: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
-    """Quarters with implausible leverage or coverage (warning)."""
+def _implausible_ratios(t: Thresholds) -> Column:
     lev = F.col("debt_to_ebitda")
     cov = F.col("interest_coverage")
-    cond = (
+    return (
         (lev > t.bound_max_leverage)
         | (cov < t.bound_min_coverage)
         | ((cov > t.bound_high_coverage) & (lev > t.bound_high_coverage_leverage))
     )
-    return fct.where(cond).select("quarter_id", "ticker", "debt_to_ebitda", "interest_coverage")
+
+
+def monitor_ratio_bounds(fct: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Quarters with implausible leverage or coverage (warning)."""
+    return fct.where(_implausible_ratios(t)).select("quarter_id", "ticker", "debt_to_ebitda", "interest_coverage")
 
 
 def monitor_debt_plausibility(fct: DataFrame, t: Thresholds = DEFAULTS, later: tuple[str, ...] = ("period_end",)) -> DataFrame:
@@ -233,6 +241,29 @@ def freshness_totals(ranking: DataFrame) -> DataFrame:
     )
 
 
+def row_failures(tables: dict[str, DataFrame], t: Thresholds = DEFAULTS) -> DataFrame:
+    """(check_name, n): failing rows of every check that judges single rows, in one pass over each table."""
+    known = small_side(tables["stage_companies"].select("cik").where(F.col("cik").isNotNull()).distinct())
+    failing: dict[str, dict[str, Column]] = {table: {} for table in tables}
+    for table, column in NOT_NULL_COLUMNS:
+        failing[table][f"check_not_null_{table}_{column}"] = F.col(column).isNull()
+    for table in RELATIONSHIP_TABLES:
+        failing[table][f"check_relationships_{table}_cik"] = F.col("cik").isNotNull() & F.col("_known").isNull()
+    failing["discrete_quarters"]["check_accepted_derivation"] = _other_derivation()
+    failing["credit_metrics"]["check_negative_debt"] = F.col("total_debt") < 0
+    failing["credit_metrics"]["monitor_ratio_bounds"] = _implausible_ratios(t)
+    failing["stress_ranking"]["monitor_staleness"] = F.col("is_stale")
+    parts = []
+    for table, conditions in failing.items():
+        rows = tables[table]
+        if table in RELATIONSHIP_TABLES:
+            rows = rows.join(known.withColumn("_known", F.lit(True)), "cik", "left")
+        counts = rows.agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
+        named = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("n")) for name in conditions])
+        parts.append(counts.select(F.inline(named)))
+    return _union(parts)
+
+
 def quality_report(
     spark: SparkSession, tables: dict[str, DataFrame], t: Thresholds = DEFAULTS, later: tuple[str, ...] = ("period_end",)
 ) -> DataFrame:
@@ -248,22 +279,9 @@ def quality_report(
             F.concat(F.lit("check_unique_"), F.col("table_name"), F.lit("_"), F.regexp_replace("key_columns", ",", "_")).alias("check_name"),
             F.lit(1).cast("long").alias("n"),
         ),
-        check_not_null(tables).select(
-            F.concat(F.lit("check_not_null_"), F.col("table_name"), F.lit("_"), F.col("column_name")).alias("check_name"),
-            F.col("n_null").alias("n"),
-        ),
-        check_relationships(tables).select(
-            F.concat(F.lit("check_relationships_"), F.col("table_name"), F.lit("_cik")).alias("check_name"),
-            "n",
-        ),
-        check_accepted_derivation(tables["discrete_quarters"]).select(
-            F.lit("check_accepted_derivation").alias("check_name"), "n"
-        ),
-        _rows("check_negative_debt", check_negative_debt(fct)),
-        _rows("monitor_ratio_bounds", monitor_ratio_bounds(fct, t)),
+        row_failures(tables, t),
         _rows("monitor_debt_plausibility", monitor_debt_plausibility(fct, t, later)),
         _rows("monitor_debt_method", monitor_debt_method(fct, t, later)),
-        _rows("monitor_staleness", monitor_staleness(tables["stress_ranking"])),
     ]
     failures = _union(counts).groupBy("check_name").agg(F.sum("n").cast("long").alias("n_failures"))
     catalog = spark.createDataFrame(

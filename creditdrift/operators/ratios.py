@@ -84,7 +84,7 @@ def credit_metrics(metrics: DataFrame, companies: DataFrame, t: Thresholds = DEF
 
     Trailing sums run over every quarter of a company before the join, and
     quarters of companies missing from `companies` are dropped by the inner
-    join. The company table is broadcast behind a row-count check.
+    join. The company table is broadcast behind a size check.
     """
     rated = with_credit_ratios(with_trailing_sums(metrics, t))
     dims = small_side(companies.select("cik", "ticker", "company_name", "subsector"))

@@ -25,6 +25,10 @@ log = logging.getLogger(__name__)
 SOURCE_FACTS = "facts"
 SOURCE_SUBMISSIONS = "submissions"
 
+#: Of rows with the same key, the one with the greatest values of these columns stays.
+FACT_ORDER = ("filed", "val", "ticker", "fy", "fp", "frame")
+FILING_ORDER = ("filing_date", "report_date", "ticker", "form")
+
 
 # ------------------------------------------------------------- ticker map
 
@@ -55,7 +59,7 @@ def _valid_name(s: LoadSettings) -> Column:
     return F.col("file_name").rlike(s.file_name_pattern)
 
 
-def _cik_from_name() -> Column:
+def cik_from_name() -> Column:
     return F.substring(F.col("file_name"), 4, 10).cast("long")
 
 
@@ -97,7 +101,7 @@ def _observation_ok() -> Column:
 def parse_fact_observations(docs: DataFrame, s: LoadSettings = LOAD_DEFAULTS) -> DataFrame:
     """(cik, concept, observation) for the loaded tags and unit of newest documents."""
     parsed = newest_landings(docs, s).select(
-        _cik_from_name().alias("cik"),
+        cik_from_name().alias("cik"),
         json_document("body", schemas.company_facts_doc(s.taxonomy, s.unit)).alias("d"),
     )
     tags = F.array(*[F.lit(t) for t in dict.fromkeys(s.tags)])
@@ -131,13 +135,13 @@ def flatten_facts(docs: DataFrame, companies: DataFrame, s: LoadSettings = LOAD_
         F.col("o.filed").alias("filed"),
         F.col("o.frame").alias("frame"),
     )
-    return _one_per_key(rows, "fact_key", ["filed", "val", "ticker", "fy", "fp", "frame"])
+    return one_per_key(rows, "fact_key", FACT_ORDER)
 
 
 def flatten_filings(docs: DataFrame, companies: DataFrame, s: LoadSettings = LOAD_DEFAULTS) -> DataFrame:
     """Raw filing rows: the four parallel arrays zipped up to the shortest, periodic forms only."""
     parsed = newest_landings(docs, s).select(
-        _cik_from_name().alias("cik"),
+        cik_from_name().alias("cik"),
         json_document("body", schemas.submissions_doc()).alias("d"),
     )
     arrays = {a: F.coalesce(F.col(f"d.filings.recent.{a}"), F.array().cast("array<string>")) for a in schemas.RECENT_ARRAYS}
@@ -157,16 +161,47 @@ def flatten_filings(docs: DataFrame, companies: DataFrame, s: LoadSettings = LOA
         F.col("filingDate").alias("filing_date"),
         F.col("reportDate").alias("report_date"),
     )
-    return _one_per_key(out, "filing_key", ["filing_date", "report_date", "ticker", "form"])
+    return one_per_key(out, "filing_key", FILING_ORDER)
 
 
-def _one_per_key(df: DataFrame, key_col: str, order: list[str]) -> DataFrame:
+def one_per_key(df: DataFrame, key_col: str, order: tuple[str, ...]) -> DataFrame:
     """Keep one row per key: the greatest values of `order`, compared in turn."""
     cols = df.columns
     best = F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in order]))
     return df.groupBy(key_col).agg(best.alias("_r")).select("_r.*").select(*cols)
 
 
+def judged_landings(docs: DataFrame, source: str) -> DataFrame:
+    """(file_name, landed_at, usable) of landed documents, without their bodies.
+
+    Company facts are usable with a facts object, submissions with a
+    filings.recent object.
+    """
+    if source == SOURCE_FACTS:
+        found = json_document("body", schemas.facts_presence_doc())["facts"]
+    else:
+        found = json_document("body", schemas.submissions_doc())["filings"]["recent"]
+    return docs.groupBy("file_name", "landed_at").agg(F.max(found.isNotNull()).alias("usable"))
+
+
+def unused_landings(landings: DataFrame, source: str, s: LoadSettings = LOAD_DEFAULTS) -> DataFrame:
+    """Judged landings that a load does not use, with the first reason that applies."""
+    newest = landings.groupBy("file_name").agg(F.max("landed_at").alias("_newest"))
+    return (
+        landings.join(newest, "file_name")
+        .select(
+            F.lit(source).alias("source"),
+            "file_name",
+            "landed_at",
+            F.when(~_valid_name(s), F.lit("bad_name"))
+            .when(F.col("landed_at") < F.col("_newest"), F.lit("superseded"))
+            .when(~F.col("usable"), F.lit("unparsable"))
+            .alias("reason"),
+        )
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def landed_doc_errors(fact_docs: DataFrame, submission_docs: DataFrame, s: LoadSettings = LOAD_DEFAULTS) -> DataFrame:
     """Landed files a load does not use, with the first reason that applies.
 
@@ -174,31 +209,9 @@ def landed_doc_errors(fact_docs: DataFrame, submission_docs: DataFrame, s: LoadS
     landed again later; 'unparsable': not JSON, or without the facts object
     (company facts) or the filings.recent object (submissions).
     """
-    parts = []
-    for source, docs, usable in (
-        (SOURCE_FACTS, fact_docs, json_document("body", schemas.facts_presence_doc())["facts"].isNotNull()),
-        (
-            SOURCE_SUBMISSIONS,
-            submission_docs,
-            json_document("body", schemas.submissions_doc())["filings"]["recent"].isNotNull(),
-        ),
-    ):
-        per_landing = docs.groupBy("file_name", "landed_at").agg(F.max(usable.cast("int")).alias("_ok"))
-        newest = docs.groupBy("file_name").agg(F.max("landed_at").alias("_newest"))
-        parts.append(
-            per_landing.join(newest, "file_name")
-            .select(
-                F.lit(source).alias("source"),
-                "file_name",
-                "landed_at",
-                F.when(~_valid_name(s), F.lit("bad_name"))
-                .when(F.col("landed_at") < F.col("_newest"), F.lit("superseded"))
-                .when(F.coalesce(F.col("_ok"), F.lit(0)) == 0, F.lit("unparsable"))
-                .alias("reason"),
-            )
-            .where(F.col("reason").isNotNull())
-        )
-    return parts[0].unionByName(parts[1])
+    landed = {SOURCE_FACTS: fact_docs, SOURCE_SUBMISSIONS: submission_docs}
+    facts, submissions = (unused_landings(judged_landings(docs, source), source, s) for source, docs in landed.items())
+    return facts.unionByName(submissions)
 
 
 def warn_unresolved(unresolved: DataFrame, sample: int = 20) -> int:

@@ -1,26 +1,26 @@
 """Continuous upsert of landed documents read as a file stream.
 
 Landed documents arrive as Parquet files of (file_name, landed_at, body).
-Each micro-batch goes through `foreachBatch`:
-
-1. Keep, per file name, the incoming document only when it landed later
-   than the one already accepted; late arrivals with an older landing time
-   never override a newer document.
-2. Record the accepted documents (one per file name) as a published table.
-3. Rebuild the target table only for the companies whose document changed:
-   their rows are the base table's rows upserted with their accepted
-   document's rows; rows of all other companies carry over.
-
-The result after all files are consumed equals one batch upsert of the whole
-landing, whatever the split into micro-batches and the arrival order. State
-tables are versioned and published after each batch, and the stream's
-checkpoint records progress, so a restart resumes without losing or
-repeating files (a replayed batch finds its documents already accepted).
+Each micro-batch is only flattened and added as a small delta: its rows, and
+the landing time of each document. The cost of a file so does not depend on
+the size of the table. Once the files at hand are consumed, one merge
+
+1. keeps, per file name, the rows of the document that landed last, whenever
+   it arrived;
+2. upserts them into the base table, and publishes the table, the kept rows
+   and the list of unused documents together.
+
+The result equals one batch upsert of the whole landing, whatever the split
+into micro-batches and the arrival order. The stream's checkpoint records
+progress. A batch that is done again after a stop adds the same rows again,
+which the merge takes once; deltas that a stopped run left are merged by the
+next one. Checkpoint and tables belong together: keep or drop both.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from creditdrift import schemas
 from creditdrift.config import LOAD_DEFAULTS, LoadSettings
-from creditdrift.functions.joins import small_side
 from creditdrift.sources import landing as L
 from creditdrift.sources import merge as U
 from creditdrift.sources.tables import Warehouse, new_version
@@ -36,17 +35,18 @@ from creditdrift.sources.tables import Warehouse, new_version
 
 @dataclass(frozen=True)
 class StreamTarget:
-    """What a landing stream maintains: table name, key, columns and flattener."""
+    """What a landing stream maintains: table name, key, which row of a key stays, columns and flattener."""
 
     name: str
     key: str
+    order: tuple[str, ...]
     columns: tuple[str, ...]
     flatten: Callable[[DataFrame, DataFrame, LoadSettings], DataFrame]
     source: str
 
 
-FACTS_TARGET = StreamTarget("facts", "fact_key", schemas.FACT_COLUMNS, L.flatten_facts, L.SOURCE_FACTS)
-FILINGS_TARGET = StreamTarget("filings", "filing_key", schemas.FILING_COLUMNS, L.flatten_filings, L.SOURCE_SUBMISSIONS)
+FACTS_TARGET = StreamTarget("facts", "fact_key", L.FACT_ORDER, schemas.FACT_COLUMNS, L.flatten_facts, L.SOURCE_FACTS)
+FILINGS_TARGET = StreamTarget("filings", "filing_key", L.FILING_ORDER, schemas.FILING_COLUMNS, L.flatten_filings, L.SOURCE_SUBMISSIONS)
 
 
 class LandingStream:
@@ -69,74 +69,62 @@ class LandingStream:
         self.wh = warehouse or Warehouse(spark)
         self.s = s
         self.table_name = f"{prefix}/{target.name}"
-        self.accepted_name = f"{prefix}/{target.name}_accepted_docs"
-        self.errors_name = f"{prefix}/{target.name}_doc_errors"
+        self.delta_name = f"{prefix}/{target.name}_deltas"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.wh.root}/{self.table_name}_checkpoint"
 
     def current(self) -> DataFrame:
-        """The maintained table: newest published version, else the base table."""
-        table = self.wh.read(self.table_name)
-        return self.base if table is None else table.select(*self.target.columns)
-
-    def _accepted(self) -> DataFrame:
-        acc = self.wh.read(self.accepted_name)
-        if acc is None:
-            acc = self.spark.createDataFrame([], schemas.TABLES["fact_docs"])
-        return acc
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert one micro-batch of landed documents (the foreachBatch body)."""
-        version = f"{new_version()}-b{batch_id:010d}"
-        docs = batch.select("file_name", "landed_at", "body")
-        accepted = self._accepted()
-
-        incoming = L.newest_landings(docs, self.s)
-        previous = accepted.groupBy("file_name").agg(F.max("landed_at").alias("_prev"))
-        newer = (
-            incoming.join(previous, "file_name", "left")
-            .where(F.col("_prev").isNull() | (F.col("landed_at") > F.col("_prev")))
-            .drop("_prev")
+        """The maintained table as merged last, else the base table."""
+        merged = self.wh.read_set(self.table_name, "table")
+        return self.base if merged is None else merged["table"]
+
+    def unused(self) -> DataFrame | None:
+        """Landed documents that the maintained table does not use, with the reason; None before the first merge."""
+        merged = self.wh.read_set(self.table_name, "unused")
+        return merged and merged["unused"]
+
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch of landed documents as a delta (the foreachBatch body)."""
+        landed = L.newest_landings(batch, self.s).select(L.cik_from_name().alias("cik"), "landed_at").distinct()
+        rows = self.target.flatten(batch, self.companies, self.s).select(*self.target.columns)
+        landings = L.judged_landings(batch, self.target.source).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self.wh.write_set(
+            {"rows": rows.join(landed, "cik"), "landings": landings}, self.delta_name, f"b{batch_id:010d}-{new_version()}"
         )
-        newer = self.wh.write_published(newer, f"{self.accepted_name}_delta", version)
-        self._keep_errors(docs, accepted, newer, batch_id, version)
-        if newer.limit(1).count() == 0:
-            return
-        changed_names = small_side(newer.select("file_name").distinct())
-        new_accepted = accepted.join(changed_names, "file_name", "left_anti").unionByName(newer)
-        accepted_path = self.wh.write(new_accepted, self.accepted_name, version)
-        new_accepted = self.spark.read.parquet(accepted_path)
-
-        changed = small_side(
-            newer.select(F.substring("file_name", 4, 10).cast("long").alias("cik")).distinct()
+
+    def _deltas_after(self, batch_id: int) -> list[str]:
+        """Paths of the published deltas of later batches."""
+        later = takewhile(lambda v: int(v[0][1:11]) > batch_id, self.wh.versions(self.delta_name))
+        return [self.wh.path(self.delta_name, version) for version, published in later if published]
+
+    def merge(self) -> DataFrame:
+        """Bring all deltas into the maintained table and return it."""
+        merged = self.wh.read_set(self.table_name, "rows", "landings")
+        last = -1 if merged is None else merged["landings"].agg(F.max("batch_id")).first()[0]
+        deltas = self._deltas_after(-1 if last is None else last)
+        if not deltas:
+            return self.current()
+
+        def with_deltas(name: str) -> DataFrame:
+            added = self.spark.read.parquet(*[f"{path}/{name}" for path in deltas])
+            return added if merged is None else merged[name].unionByName(added)
+
+        path = self.wh.path(self.table_name, new_version())
+        landings = with_deltas("landings").groupBy("file_name", "landed_at").agg(
+            F.max("usable").alias("usable"), F.max("batch_id").alias("batch_id")
         )
-        docs_of_changed = new_accepted.join(changed_names, "file_name", "left_semi")
-        rows = self.target.flatten(docs_of_changed, self.companies, self.s).select(*self.target.columns)
-        rebuilt = U.merge_upsert(self.base.join(changed, "cik", "left_semi"), rows, self.target.key)
-        kept = self.current().join(changed, "cik", "left_anti").select(*self.target.columns)
-        table = kept.unionByName(rebuilt.select(*self.target.columns))
-        self.wh.write_published(table, self.table_name, version)
-        # Documents count as accepted only now: a batch that stops before is done again in full.
-        self.wh.publish(accepted_path)
-
-    def _keep_errors(self, docs: DataFrame, accepted: DataFrame, newer: DataFrame, batch_id: int, version: str) -> None:
-        """Add the unused documents of a batch to those of earlier batches; a repeated batch replaces its own."""
-        none = docs.limit(0)
-        found = L.landed_doc_errors(*((docs, none) if self.target.source == L.SOURCE_FACTS else (none, docs)), self.s)
-        # A document can also be superseded by one of another batch.
-        times = newer.select("file_name", F.col("landed_at").alias("_new"))
-        replaced = accepted.join(times, "file_name").where(F.col("landed_at") < F.col("_new"))
-        known = accepted.groupBy("file_name").agg(F.max("landed_at").alias("_new"))
-        late = L.newest_landings(docs, self.s).join(known, "file_name").where(F.col("landed_at") < F.col("_new"))
-        older = replaced.select("file_name", "landed_at").unionByName(late.select("file_name", "landed_at")).distinct()
-        found = found.unionByName(older.select(F.lit(self.target.source).alias("source"), "file_name", "landed_at", F.lit("superseded").alias("reason")))
-        found = found.groupBy("source", "file_name", "landed_at").agg(F.max("reason").alias("reason")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        earlier = self.wh.read(self.errors_name)
-        if earlier is not None:
-            found = earlier.where(F.col("batch_id") != batch_id).unionByName(found)
-        self.wh.write_published(found, self.errors_name, version)
+        landings.write.parquet(f"{path}/landings")
+        landings = self.spark.read.parquet(f"{path}/landings")
+        newest = L.newest_landings(landings, self.s).select(L.cik_from_name().alias("cik"), "landed_at")
+        rows = with_deltas("rows").join(newest, ["cik", "landed_at"], "left_semi")
+        L.one_per_key(rows, self.target.key, self.target.order).write.parquet(f"{path}/rows")
+        rows = self.spark.read.parquet(f"{path}/rows").select(*self.target.columns)
+        U.merge_upsert(self.base, rows, self.target.key).write.parquet(f"{path}/table")
+        L.unused_landings(landings, self.target.source, self.s).write.parquet(f"{path}/unused")
+        self.wh.publish(path)
+        return self.current()
 
     def run(self, source_path: str, max_files_per_trigger: int = 1, base_path: str | None = None) -> DataFrame:
         """Consume every landed file available now, then return the maintained table.
@@ -151,13 +139,13 @@ class LandingStream:
             reader = reader.option("basePath", base_path)
         stream = reader.parquet(source_path)
         query = (
-            stream.writeStream.foreachBatch(self.apply_batch)
+            stream.writeStream.foreachBatch(self.add_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
-        return self.current()
+        return self.merge()
 
 
 def stream_fact_landing(
