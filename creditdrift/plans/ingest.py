@@ -98,7 +98,7 @@ def ingest_run(
     """
     wh = warehouse or Warehouse(spark)
     version = new_version()
-    L.warn_unresolved(L.unresolved_tickers(landing.ticker_map, landing.basket))
+    L.warn_unresolved(wh.write_published(L.unresolved_tickers(landing.ticker_map, landing.basket), "unresolved_tickers", version))
 
     errors = wh.write_published(L.landed_doc_errors(landing.fact_docs, landing.submission_docs, s), "landed_doc_errors", version)
     new_companies = spark.read.parquet(wh.write(load_companies(landing), "landed/companies", version))
