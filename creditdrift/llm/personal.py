@@ -210,4 +210,5 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(k.name).cast("bigint").alias(f"n_{k.name}") for k in BASE),
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.concat(base, "added")).alias("spans"),
+        (F.size(base) + F.size("added")).cast("bigint").alias("n_spans"),
     )

@@ -201,6 +201,24 @@ def test_archive_restores_every_record(spark):
         assert block.partition("\r\n\r\n")[2] == (html if kinds[r.page_id][0] == "response" else "")
 
 
+def test_exported_archive_reads_like_its_records(spark, tmp_path):
+    # Made-up pages; their text looks like the border between two records.
+    pages = [(k, f"http://x/{k}", text) for k, text in enumerate(["a\r\n\r\nWARC/1.1\r\n" * 9, "é\n" * 80, "", None, "é\n" * 80])]
+    path = storage.new_folder(spark, "test")
+    warc.write_archive(spark.createDataFrame(pages, "page_id bigint, url string, html string"), path)
+    warc.export_warc(spark, path, str(tmp_path / "warc"))
+    found = []
+    for file in (tmp_path / "warc").glob("part-*"):
+        data = file.read_bytes()
+        while data:
+            head, _, rest = data.partition(b"\r\n\r\n")
+            n = int(re.search(rb"\r\nContent-Length: (\d+)", head)[1])
+            assert head.startswith(b"WARC/1.1\r\n") and rest[n : n + 4] == b"\r\n\r\n"
+            found.append((head + b"\r\n\r\n" + rest[:n]).decode())
+            data = rest[n + 4 :]
+    assert sorted(found) == sorted(r.record for r in warc.restore_records(spark, path).collect()) and len(found) == len(pages)
+
+
 def test_quality_measurements_and_ablations(docs, texts):
     ledger = rules.apply_policy(rules.ledger(docs)).cache()
     got = {r.doc_id: r for r in ledger.collect()}
@@ -249,6 +267,40 @@ def test_personal_data_is_confirmed(spark):
         assert ",".join(f"{s.kind}:{s.start}:{s.end}" for s in spans) == want[r.doc_id]
 
 
+def luhn(digits: str) -> bool:
+    doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def n_digits(match: str) -> int:
+    return sum(c in "0123456789" for c in match)
+
+
+#: Kinds of personal data with their pattern and check, written as plainly as can be.
+PLAIN_KINDS = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= n_digits(m) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= n_digits(m) <= 15),
+}
+
+
+def test_personal_data_equals_a_plain_search(spark):
+    # Random texts of made-up pieces, of which many nearly form an address or a number.
+    r = random.Random(5)
+    pieces = ["1", "25", "255", "256", "0", "4111", "1111", "4111 1111 1111 1111", "+1", "+", "@", "a@b", ".", ".", "-", " ", "(", ")", "c", "é", "%", "\n"]
+    numbers = ["1", "25", "256", "0", "10.2", "555", ".", ".", "+1", " ", "-", "x"]
+    rows = [(k, "".join(r.choice(numbers if k % 2 else pieces) for _ in range(r.randint(0, 30)))) for k in range(3000)]
+    found = personal.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string").repartition(8)).collect()
+    counts = Counter()
+    for row in found:
+        for kind, (pattern, passes) in PLAIN_KINDS.items():
+            want = [m.span() for m in re.finditer(pattern, rows[row.doc_id][1]) if passes(m[0])]
+            assert [(s.start, s.end) for s in row[kind]] == want, (kind, rows[row.doc_id])
+            counts[kind] += len(want)
+    assert len(found) == len(rows) and min(counts[kind] for kind in PLAIN_KINDS) > 20
+
+
 def plain_targets(sizes: dict) -> dict:
     """One and a half times all words, shared by weight; what a source can't take more than twice goes to the others."""
     weights = {s: (3, 1, 2)[k % 3] for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
