@@ -54,6 +54,8 @@ def test_fact_stream_equals_one_batch_upsert(spark, seed, parts):
     )
     got = stream.run(landing)
     _same(got, jobs.merge_facts(spark, src))
+    docs = read_table(spark, src, "fact_docs")
+    _same(stream.unused(), L.landed_doc_errors(docs, docs.limit(0)))
 
 
 def test_filing_stream_restart_neither_loses_nor_repeats(spark):
