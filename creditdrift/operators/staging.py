@@ -52,53 +52,60 @@ def stage_filings(filings: DataFrame) -> DataFrame:
     )
 
 
+def _typed_columns(facts: DataFrame) -> DataFrame:
+    """The columns of typed facts that are read from the input, without those that follow from them."""
+    return facts.select(
+        F.col("cik").cast("long").alias("cik"),
+        F.col("ticker").cast("string").alias("ticker"),
+        F.col("concept").cast("string").alias("concept"),
+        lenient_date("period_start").alias("period_start"),
+        strict_date("period_end", "period_end").alias("period_end"),
+        F.col("val").cast("double").alias("val"),
+        F.col("accn").cast("string").alias("accn"),
+        F.col("form").cast("string").alias("form"),
+        strict_date("filed", "filed").alias("filed"),
+    )
+
+
+def _identified(typed: DataFrame) -> DataFrame:
+    """Add the inclusive duration and the fact id."""
+    return typed.withColumns(
+        {
+            "duration_days": days_between("period_start", "period_end") + F.lit(1),
+            "fact_id": key("cik", "concept", iso("period_start"), iso("period_end")),
+        }
+    ).select(*STAGED_FACT_COLUMNS)
+
+
 def type_facts(facts: DataFrame) -> DataFrame:
     """Typed facts with fact id and inclusive duration, one row per input row.
 
     An impossible start date (such as day 00) reads as NULL, so the fact then
     counts as a balance at its end date.
     """
-    start = lenient_date("period_start")
-    end = strict_date("period_end", "period_end")
-    return (
-        facts.select(
-            F.col("cik").cast("long").alias("cik"),
-            F.col("ticker").cast("string").alias("ticker"),
-            F.col("concept").cast("string").alias("concept"),
-            start.alias("period_start"),
-            end.alias("period_end"),
-            F.col("val").cast("double").alias("val"),
-            F.col("accn").cast("string").alias("accn"),
-            F.col("form").cast("string").alias("form"),
-            strict_date("filed", "filed").alias("filed"),
-        )
-        .withColumns(
-            {
-                "duration_days": days_between("period_start", "period_end") + F.lit(1),
-                "fact_id": key("cik", "concept", iso("period_start"), iso("period_end")),
-            }
-        )
-        .select(*STAGED_FACT_COLUMNS)
-    )
+    return _identified(_typed_columns(facts))
 
 
 def latest_restatement(typed: DataFrame) -> DataFrame:
     """Keep the newest version of each (cik, concept, period_start, period_end).
 
     Newest means the greatest `filed`, then the greatest `accn`; value and
-    ticker only break ties that the key cannot. The window is partitioned by
-    the whole fact identity, so one company that re-reports a long history in
-    many filings spreads over many tasks, and `row_number() == 1` is planned
-    with a partial per-task limit before the shuffle.
+    ticker only break ties that the key cannot. Rows are dealt out by the
+    whole fact identity, so one company that re-reports a long history in many
+    filings spreads over many tasks. They are dealt out before they are
+    sorted: facts compress so well that a task which reads a part of a file
+    holds many millions of them, too many to sort there.
     """
-    w = Window.partitionBy("cik", "concept", "period_start", "period_end").orderBy(
+    identity = ("cik", "concept", "period_start", "period_end")
+    w = Window.partitionBy(*identity).orderBy(
         F.col("filed").desc(),
         F.col("accn").desc(),
         F.col("val").desc(),
         F.col("ticker").desc(),
     )
     return (
-        typed.withColumn("_version", F.row_number().over(w))
+        typed.repartition(*identity)
+        .withColumn("_version", F.row_number().over(w))
         .where(F.col("_version") == 1)
         .drop("_version")
     )
@@ -136,8 +143,8 @@ def restatement_log(facts: DataFrame) -> DataFrame:
 
 
 def stage_facts(facts: DataFrame) -> DataFrame:
-    """Raw facts to the deduplicated staging table (type, then keep the newest)."""
-    return latest_restatement(type_facts(facts))
+    """Raw facts to the deduplicated staging table: type, keep the newest, then add what follows from its columns."""
+    return _identified(latest_restatement(_typed_columns(facts)))
 
 
 def balance_facts(staged: DataFrame) -> DataFrame:

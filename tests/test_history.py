@@ -7,7 +7,7 @@ import os
 
 from creditdrift import jobs, schemas
 from creditdrift.operators.ratios import sector_benchmarks
-from creditdrift.operators.staging import restatement_log
+from creditdrift.operators.staging import restatement_log, stage_facts
 from creditdrift.plans import snapshot as N
 from creditdrift.plans.build import publish_checked
 from creditdrift.sources.tables import Warehouse
@@ -88,3 +88,13 @@ def test_damaged_tables_are_refused_and_the_old_ones_stay(spark, tmp_path):
     ciks = [r.cik for r in tables["latest_restatement"].collect()]
     assert report["check_not_null_latest_restatement_cik"].n_failures == ciks.count(None)
     assert any(r.severity == "error" and not r.passed for r in report.values())
+
+
+def test_facts_are_dealt_out_before_they_are_sorted(spark):
+    """A task that reads a part of a file passes its rows on, and each version of a figure meets the others once."""
+    facts = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/facts.parquet")
+    staged = stage_facts(facts)
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    dealt = plan.index("Exchange hashpartitioning")
+    assert plan.count("Exchange") == 1 and "Sort [" in plan[:dealt] and "Sort [" not in plan[dealt:]
+    assert staged.count() == facts.select("cik", "concept", "period_start", "period_end").distinct().count()
