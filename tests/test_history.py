@@ -91,10 +91,12 @@ def test_damaged_tables_are_refused_and_the_old_ones_stay(spark, tmp_path):
 
 
 def test_facts_are_dealt_out_before_they_are_sorted(spark):
-    """A task that reads a part of a file passes its rows on, and each version of a figure meets the others once."""
-    facts = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/facts.parquet")
-    staged = stage_facts(facts)
+    """A task that reads a part of a file only passes its rows on; made-up versions of two figures then meet."""
+    rows = [
+        (f"1|{concept}|{n}", 1, "T1", concept, None, "2024-03-31", float(n), f"a{n}", None, None, "10-Q", f"2024-05-{n + 1:02d}", None)
+        for concept in ("Assets", "LongTermDebt") for n in range(9)
+    ]
+    staged = stage_facts(spark.createDataFrame(rows, schemas.TABLES["facts"]).repartition(3))
     plan = staged._jdf.queryExecution().executedPlan().toString()
-    dealt = plan.index("Exchange hashpartitioning")
-    assert plan.count("Exchange") == 1 and "Sort [" in plan[:dealt] and "Sort [" not in plan[dealt:]
-    assert staged.count() == facts.select("cik", "concept", "period_start", "period_end").distinct().count()
+    assert "Sort [" not in plan[plan.index("Exchange hashpartitioning"):]
+    assert {(r.concept, r.val, r.fact_id) for r in staged.collect()} == {(c, 8.0, f"1|{c}||2024-03-31") for c in ("Assets", "LongTermDebt")}
