@@ -1,6 +1,7 @@
 """Reusable column expressions."""
 
 from creditdrift.functions.columns import (
+    company_columns,
     days_between,
     iso,
     key,
@@ -13,6 +14,7 @@ from creditdrift.functions.columns import (
 )
 
 __all__ = [
+    "company_columns",
     "days_between",
     "iso",
     "key",

@@ -6,7 +6,7 @@ code generation; none evaluates Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ISO_DATE = "yyyy-MM-dd"
@@ -83,5 +83,15 @@ def tag_value(tag: str) -> Column:
     return F.max(F.when(F.col("concept") == F.lit(tag), F.col("val"))).alias(tag)
 
 
+def company_columns(df: DataFrame) -> tuple[str, ...]:
+    """The columns of `df` that name a company: `cik`, behind `company` where there is one.
+
+    Tables that hold several copies of a company give each a `cik` of its own
+    and name the company itself in `company`. Windows and aggregates by both
+    columns then run where the table is partitioned by `company`.
+    """
+    return ("company", "cik") if "company" in df.columns else ("cik",)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -30,7 +30,7 @@ from creditdrift.config import (
     USED_BALANCE_TAGS,
     Thresholds,
 )
-from creditdrift.functions import iso, tag_value
+from creditdrift.functions import company_columns, iso, tag_value
 
 _KEYS = ("cik", "period_end")
 
@@ -78,16 +78,16 @@ def pivot_balances(balances: DataFrame) -> DataFrame:
     return wide.select(*_KEYS, *_balance_named(wide))
 
 
-def _company_order() -> Window:
-    return Window.partitionBy("cik").orderBy("period_end")
+def _company_order(company: tuple[str, ...]) -> Window:
+    return Window.partitionBy(*company).orderBy("period_end")
 
 
-def senior_notes_filled(rows: int = DEFAULTS.senior_notes_carry_rows) -> Column:
+def senior_notes_filled(rows: int = DEFAULTS.senior_notes_carry_rows, company: tuple[str, ...] = ("cik",)) -> Column:
     """Senior notes, else the nearest reported value among the previous `rows` balance rows.
 
     Only reported values are looked up, so a filled value never travels on.
     """
-    w = _company_order()
+    w = _company_order(company)
     sn = F.col("senior_notes")
     return F.coalesce(sn, *[F.lag(sn, k).over(w) for k in range(1, rows + 1)])
 
@@ -307,10 +307,12 @@ def quarterly_metrics(balances: DataFrame, quarters: DataFrame, t: Thresholds =
     Flow-only dates are kept apart by a flag: the senior-notes carry counts
     balance dates only, and the spine keeps dates with total assets.
     """
-    long = balances.select(*_KEYS, "concept", "val", F.lit(True).alias("_bal")).unionByName(
-        quarters.select(*_KEYS, "concept", "val", F.lit(False).alias("_bal"))
+    company = company_columns(balances)
+    keys = (*company, "period_end")
+    long = balances.select(*keys, "concept", "val", F.lit(True).alias("_bal")).unionByName(
+        quarters.select(*keys, "concept", "val", F.lit(False).alias("_bal"))
     )
-    wide = long.groupBy(*_KEYS).agg(
+    wide = long.groupBy(*keys).agg(
         *[tag_value(tag) for tag in USED_BALANCE_TAGS],
         *[tag_value(tag) for tag in FLOW_TAGS],
         F.max(F.col("_bal").cast("int")).alias("_has_bal"),
@@ -318,12 +320,12 @@ def quarterly_metrics(balances: DataFrame, quarters: DataFrame, t: Thresholds =
     )
     has_flow = F.col("_has_flow_inv") == 0
     balance_rows = wide.where(F.col("_has_bal") == 1).select(
-        *_KEYS,
+        *keys,
         *_balance_named(wide),
         *_flow_metrics(wide, has_flow),
     )
     with_notes = balance_rows.withColumn(
-        "senior_notes_filled", senior_notes_filled(t.senior_notes_carry_rows)
+        "senior_notes_filled", senior_notes_filled(t.senior_notes_carry_rows, company)
     )
     spine = with_notes.where(F.col("total_assets").isNotNull()).withColumn(
         "_best", _largest_debt(_debt_candidate_array())
@@ -338,4 +340,4 @@ def quarterly_metrics(balances: DataFrame, quarters: DataFrame, t: Thresholds =
             "ebitda_method": ebitda_method,
             "quarter_id": F.concat(F.col("cik").cast("string"), F.lit("|"), iso("period_end")),
         }
-    ).select(*METRIC_COLUMNS)
+    ).select(*company[:-1], *METRIC_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditdrift.config import DEFAULTS, DERIVATION_DIRECT, DERIVATION_YTD, Thresholds
+from creditdrift.functions import company_columns
 
 
 def bucket_duration(flows: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
@@ -28,7 +29,7 @@ def bucket_duration(flows: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
 def direct_quarters(bucketed: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Three-month figures as direct candidates, with their distance from a 91-day quarter."""
     return bucketed.where(F.col("m") == 3).select(
-        "cik",
+        *company_columns(bucketed),
         "concept",
         "period_start",
         "period_end",
@@ -46,8 +47,9 @@ def ytd_difference(bucketed: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     every partner. Each partner gives one row; a figure without a partner
     gives none. On company-partitioned input the window needs no exchange.
     """
+    company = company_columns(bucketed)
     w = (
-        Window.partitionBy("cik", "concept", "period_start")
+        Window.partitionBy(*company, "concept", "period_start")
         .orderBy("m")
         .rangeBetween(-3, -3)
     )
@@ -56,7 +58,7 @@ def ytd_difference(bucketed: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
         bucketed.where(F.col("m").isNotNull())
         .withColumn("_partners", partners)
         .select(
-            "cik",
+            *company,
             "concept",
             "period_start",
             "period_end",
@@ -64,7 +66,7 @@ def ytd_difference(bucketed: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
             F.explode("_partners").alias("_p"),
         )
         .select(
-            "cik",
+            *company,
             "concept",
             "period_start",
             "period_end",
@@ -86,7 +88,8 @@ def traced_quarters(flows: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     bucketed = bucket_duration(flows, t)
     direct = direct_quarters(bucketed, t).withColumn("prior_end", F.lit(None).cast("date"))
     candidates = direct.unionByName(ytd_difference(bucketed, t))
-    w = Window.partitionBy("cik", "concept", "period_end").orderBy(
+    company = company_columns(flows)
+    w = Window.partitionBy(*company, "concept", "period_end").orderBy(
         F.col("dist").asc(),
         F.col("period_start").desc(),
         F.col("prior_end").desc_nulls_last(),
@@ -94,7 +97,7 @@ def traced_quarters(flows: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     return (
         candidates.withColumn("_pick", F.row_number().over(w))
         .where(F.col("_pick") == 1)
-        .select("cik", "concept", "period_start", "period_end", "prior_end", "val", "derivation")
+        .select(*company, "concept", "period_start", "period_end", "prior_end", "val", "derivation")
     )
 
 
@@ -105,7 +108,7 @@ def discrete_quarters(flows: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     length closest to 91 days wins among direct ones. Remaining ties go to
     the later start, then the later end of the subtracted figure.
     """
-    return traced_quarters(flows, t).select("cik", "concept", "period_end", "val", "derivation")
+    return traced_quarters(flows, t).select(*company_columns(flows), "concept", "period_end", "val", "derivation")
 
 
 def annual_reconciliation(flows: DataFrame, quarters: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:

@@ -27,7 +27,7 @@ from creditdrift.config import (
     RANK_RANKED,
     Thresholds,
 )
-from creditdrift.functions import days_between, round_half_away
+from creditdrift.functions import company_columns, days_between, round_half_away
 from creditdrift.functions.ranks import counts_below, percent_rank_from
 
 RANKING_COLUMNS = (
@@ -82,6 +82,18 @@ def recent_usable(fct: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     )
 
 
+def ranking_quarters(fct: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """The rows of the credit table that a ranking reads: those of each trend window, and each company's newest."""
+    usable = F.col("debt_to_ebitda").isNotNull() & F.col("interest_coverage").isNotNull()
+    w = Window.partitionBy(*company_columns(fct), "ticker", "_usable").orderBy(F.col("period_end").desc())
+    return (
+        fct.withColumn("_usable", usable)
+        .withColumn("_recent", F.rank().over(w))
+        .where(F.col("_recent") <= F.when(F.col("_usable"), F.lit(t.window_quarters)).otherwise(F.lit(1)))
+        .select("quarter_id", *_COMPANY, "period_end", "debt_to_ebitda", "interest_coverage", "ebitda_method")
+    )
+
+
 def _slope(y: str) -> Column:
     """OLS slope of y on yrs; NULL (never NaN) with fewer than two rows."""
     return F.when(F.count(F.lit(1)) >= 2, F.regr_slope(F.col(y), F.col("yrs")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditdrift.config import DEFAULTS, Thresholds
-from creditdrift.functions import days_between
+from creditdrift.functions import company_columns, days_between
 from creditdrift.functions.joins import small_side
 
 CREDIT_METRIC_COLUMNS = (
@@ -35,9 +35,9 @@ CREDIT_METRIC_COLUMNS = (
 )
 
 
-def _trailing(col: str, t: Thresholds) -> Column:
+def _trailing(col: str, company: tuple[str, ...], t: Thresholds) -> Column:
     """Sum over the row and the previous three when all four exist and lie close together."""
-    w = Window.partitionBy("cik").orderBy("period_end").rowsBetween(-(t.trailing_quarters - 1), 0)
+    w = Window.partitionBy(*company).orderBy("period_end").rowsBetween(-(t.trailing_quarters - 1), 0)
     complete = (
         (F.count(F.lit(1)).over(w) == t.trailing_quarters)
         & (F.count(F.col(col)).over(w) == t.trailing_quarters)
@@ -48,8 +48,9 @@ def _trailing(col: str, t: Thresholds) -> Column:
 
 def with_trailing_sums(metrics: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Add ttm_ebitda and ttm_interest; each column is judged on its own."""
+    company = company_columns(metrics)
     return metrics.withColumns(
-        {"ttm_ebitda": _trailing("ebitda", t), "ttm_interest": _trailing("interest_expense", t)}
+        {"ttm_ebitda": _trailing("ebitda", company, t), "ttm_interest": _trailing("interest_expense", company, t)}
     )
 
 
@@ -84,11 +85,13 @@ def credit_metrics(metrics: DataFrame, companies: DataFrame, t: Thresholds = DEF
 
     Trailing sums run over every quarter of a company before the join, and
     quarters of companies missing from `companies` are dropped by the inner
-    join. The company table is broadcast behind a size check.
+    join. The company table is broadcast behind a size check. Copies of a
+    company take the attributes of the company itself.
     """
+    company = company_columns(metrics)
     rated = with_credit_ratios(with_trailing_sums(metrics, t))
-    dims = small_side(companies.select("cik", "ticker", "company_name", "subsector"))
-    return rated.join(dims, "cik", "inner").select(*CREDIT_METRIC_COLUMNS)
+    dims = small_side(companies.select(F.col("cik").alias(company[0]), "ticker", "company_name", "subsector"))
+    return rated.join(dims, company[0], "inner").select(*company[:-1], *CREDIT_METRIC_COLUMNS)
 
 
 def ratio_blockers(metrics: DataFrame, companies: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditdrift.config import FLOW_TAGS, USED_BALANCE_TAGS
-from creditdrift.functions import days_between, iso, key, lenient_date, strict_date
+from creditdrift.functions import company_columns, days_between, iso, key, lenient_date, strict_date
 
 STAGED_FACT_COLUMNS = (
     "fact_id",
@@ -157,14 +157,14 @@ def balance_facts(staged: DataFrame) -> DataFrame:
         F.col("duration_days").isNull()
         & (F.col("val") >= 0)
         & F.col("concept").isin(*USED_BALANCE_TAGS)
-    ).select("cik", "concept", "period_end", "val")
+    ).select(*company_columns(staged), "concept", "period_end", "val")
 
 
 def flow_facts(staged: DataFrame) -> DataFrame:
     """Durations of the 27 flow tags; negative values stay."""
     return staged.where(
         F.col("duration_days").isNotNull() & F.col("concept").isin(*FLOW_TAGS)
-    ).select("cik", "concept", "period_start", "period_end", "duration_days", "val")
+    ).select(*company_columns(staged), "concept", "period_start", "period_end", "duration_days", "val")
 
 
 def by_company(df: DataFrame) -> DataFrame:

@@ -6,6 +6,10 @@ one window over the facts tells what was known at each of them. A company is
 then followed once for each quarter end, under an id of its own, and the whole
 model runs over all of them together; only the newest date and the ranks are
 taken per quarter end.
+
+Facts are copied only where the model reads them: they are dealt out by
+company first, and all copies of a company stay in its task until only the
+quarters that a ranking reads are left.
 """
 
 from __future__ import annotations
@@ -17,6 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditdrift.config import DEFAULTS, RANK_RANKED, Thresholds
+from creditdrift.operators import metrics as M
+from creditdrift.operators import periods as P
+from creditdrift.operators import ranking as R
+from creditdrift.operators import ratios as X
 from creditdrift.operators import staging as S
 from creditdrift.operators.serving import with_risk_level
 from creditdrift.plans.model import CreditModel
@@ -24,6 +32,8 @@ from creditdrift.sources.tables import Warehouse
 
 #: Quarter ends that a company id has room for: more than a thousand years.
 _ROOM = 4096
+#: Copied facts that a task holds, on average.
+_TASK_COPIES = 1_000_000
 
 BACKTEST_COLUMNS = (
     "latest_period", "latest_debt_to_ebitda", "latest_interest_coverage", "leverage_slope_per_yr",
@@ -45,29 +55,63 @@ class DatedModel(CreditModel):
         following = until + dt.timedelta(days=1)  # a quarter end counts on its own day
         self.quarters = following.year * 4 + (following.month - 1) // 3 - self.first
 
-    def _copies(self, df: DataFrame, valid_from: Column | None = None, valid_to: Column | None = None) -> DataFrame:
-        """A copy of each row for every quarter end from `valid_from` on and before `valid_to`."""
+    def _valid(self, df: DataFrame, valid_from: Column | None = None, valid_to: Column | None = None) -> DataFrame:
+        """Add the first and the last quarter end from `valid_from` on and before `valid_to`; rows without any go."""
         first = F.lit(0) if valid_from is None else F.greatest(F.lit(0), _quarter(valid_from) - self.first)
         last = F.lit(self.quarters - 1)
         if valid_to is not None:
             last = F.least(last, _quarter(valid_to) - self.first - 1)  # NULL, for a figure never restated, does not count
-        dated = df.withColumns({"_first": first.cast("int"), "_last": last.cast("int")}).where("_first <= _last")
-        dated = dated.withColumn("_quarter", F.explode(F.sequence("_first", "_last")))
-        return dated.withColumn("cik", F.col("cik") * _ROOM + F.col("_quarter")).drop("_first", "_last", "_quarter")
+        return df.withColumns({"_first": first.cast("int"), "_last": last.cast("int")}).where("_first <= _last")
 
-    @cached_property
-    def stage_companies(self) -> DataFrame:
-        return self._copies(S.stage_companies(self.companies))
+    @staticmethod
+    def _copies(valid: DataFrame) -> DataFrame:
+        """A copy of each row for every quarter end at which it is valid."""
+        dated = valid.withColumn("_quarter", F.explode(F.sequence("_first", "_last")))
+        return dated.withColumn("cik", F.col("cik") * _ROOM + F.col("_quarter")).drop("_first", "_last", "_quarter")
 
     @cached_property
     def stage_filings(self) -> DataFrame:
-        return self._copies(S.stage_filings(self.filings), F.col("filing_date"))
+        return self._copies(self._valid(S.stage_filings(self.filings), F.col("filing_date")))
 
     @cached_property
-    def latest_restatement(self) -> DataFrame:
+    def _versions(self) -> DataFrame:
+        """Every version of each figure with the quarter ends at which it was the newest."""
         versions = Window.partitionBy("cik", "concept", "period_start", "period_end").orderBy("filed", "accn", "val", "ticker")
         restated = S.type_facts(self.facts).withColumn("restated", F.lead("filed").over(versions))
-        return self._keep("known_facts", self._copies(restated, F.col("filed"), F.col("restated")).drop("restated"))
+        return self._valid(restated, F.col("filed"), F.col("restated")).drop("restated")
+
+    @cached_property
+    def latest_restatement(self) -> DataFrame:
+        return self._copies(self._versions)
+
+    @cached_property
+    def _staged_by_company(self) -> DataFrame:
+        """The copied facts, each in the task of its `company`."""
+        known = self._keep("known_facts", self._versions.select(
+            "cik", "concept", "period_start", "period_end", "duration_days", "val", "_first", "_last"
+        ))
+        copies = known.agg(F.sum(F.col("_last") - F.col("_first") + 1)).first()[0] or 0
+        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-copies // _TASK_COPIES))
+        return self._copies(known.withColumn("company", F.col("cik")).repartition(tasks, "company"))
+
+    @cached_property
+    def discrete_quarters(self) -> DataFrame:
+        return P.discrete_quarters(self.flow_facts, self.t)
+
+    @cached_property
+    def quarterly_metrics(self) -> DataFrame:
+        return M.quarterly_metrics(self.balance_facts, self.discrete_quarters, self.t)
+
+    @cached_property
+    def credit_metrics(self) -> DataFrame:
+        """The quarters that a ranking reads."""
+        rated = X.credit_metrics(self.quarterly_metrics, self.stage_companies, self.t)
+        return self._keep("credit_metrics", R.ranking_quarters(rated, self.t))
+
+    @cached_property
+    def ranking_inputs(self) -> DataFrame:
+        fct = self._fct_by_company
+        return self._keep("ranking_inputs", R.ranking_inputs(fct, self.stage_filings, fct, self.t, self.credit_metrics, self.ranked_apart))
 
     @cached_property
     def dated_ranking(self) -> DataFrame:

@@ -196,3 +196,17 @@ def test_versions_of_a_figure_are_valid_one_after_the_other(spark, wh):
     dated = DatedModel(spark, facts, facts, facts, warehouse=wh, since=dt.date(2023, 1, 1), until=dt.date(2023, 9, 30))
     assert sorted((r.cik % 4096, r.val) for r in dated.latest_restatement.collect()) == [(0, 1.0), (1, 3.0), (2, 3.0)]
     assert set(S.STAGED_FACT_COLUMNS) == set(dated.latest_restatement.columns)
+
+
+def test_copied_facts_are_not_moved(spark, wh):
+    """Facts are copied for each quarter end after they were dealt out by company; nothing deals the copies out again."""
+    from creditdrift.plans.backtest import DatedModel
+
+    stored, _ = inputs(spark)
+    dated = DatedModel(
+        spark, stored.companies, stored.facts, stored.filings, warehouse=wh, since=dt.date(2024, 1, 1), until=dt.date(2024, 12, 31)
+    )
+    plan = dated.quarterly_metrics._jdf.queryExecution().executedPlan().toString()
+    copied = plan.index("Generate explode")
+    assert "Exchange" not in plan[:copied] and "Exchange hashpartitioning(company" in plan[copied:]
+    assert {r.cik // 4096 for r in dated.credit_metrics.select("cik").collect()} <= {r.cik for r in stored.companies.collect()}
