@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from creditdrift import jobs, schemas
+from creditdrift.operators.ranking import ranking_quarters
 from creditdrift.operators.ratios import sector_benchmarks
 from creditdrift.operators.staging import restatement_log, stage_facts
 from creditdrift.plans import snapshot as N
@@ -100,3 +101,15 @@ def test_facts_are_dealt_out_before_they_are_sorted(spark):
     plan = staged._jdf.queryExecution().executedPlan().toString()
     assert "Sort [" not in plan[plan.index("Exchange hashpartitioning"):]
     assert {(r.concept, r.val, r.fact_id) for r in staged.collect()} == {(c, 8.0, f"1|{c}||2024-03-31") for c in ("Assets", "LongTermDebt")}
+
+
+def test_a_ranking_reads_the_trend_window_and_the_newest_quarter(spark):
+    ends = [dt.date(2020 + n // 4, 3 * (n % 4) + 1, 28) for n in range(14)]
+    rows = [(f"1|{d}", 1, "A", "Made-up A", "office", d, None if n in (0, 5, 12, 13) else 2.0, 3.0, "direct") for n, d in enumerate(ends)]
+    rows.append(("2|x", 2, "B", "Made-up B", "office", ends[3], None, None, None))
+    fct = spark.createDataFrame(
+        rows, "quarter_id string, cik long, ticker string, company_name string, subsector string, period_end date, "
+        "debt_to_ebitda double, interest_coverage double, ebitda_method string",
+    )
+    kept = sorted((r.cik, r.period_end) for r in ranking_quarters(fct).collect())
+    assert kept == [(1, ends[n]) for n in (3, 4, 6, 7, 8, 9, 10, 11, 13)] + [(2, ends[3])]
