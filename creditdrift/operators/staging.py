@@ -90,9 +90,10 @@ def latest_restatement(typed: DataFrame) -> DataFrame:
     """Keep the newest version of each (cik, concept, period_start, period_end).
 
     Newest means the greatest `filed`, then the greatest `accn`; value and
-    ticker only break ties that the key cannot. Rows are dealt out by the
-    whole fact identity, so one company that re-reports a long history in many
-    filings spreads over many tasks. They are dealt out before they are
+    ticker only break ties that the key cannot. Rows are dealt out by company
+    and end date, so one company that re-reports a long history in many
+    filings spreads over many tasks, while the figures of one balance sheet,
+    which compress well together, stay together. They are dealt out before they are
     sorted: facts compress so well that a task which reads a part of a file
     holds many millions of them, too many to sort there.
     """
@@ -104,7 +105,7 @@ def latest_restatement(typed: DataFrame) -> DataFrame:
         F.col("ticker").desc(),
     )
     return (
-        typed.repartition(*identity)
+        typed.repartition("cik", "period_end")
         .withColumn("_version", F.row_number().over(w))
         .where(F.col("_version") == 1)
         .drop("_version")

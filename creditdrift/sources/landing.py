@@ -165,10 +165,10 @@ def flatten_filings(docs: DataFrame, companies: DataFrame, s: LoadSettings = LOA
 
 
 def one_per_key(df: DataFrame, key_col: str, order: tuple[str, ...]) -> DataFrame:
-    """Keep one row per key: the greatest values of `order`, compared in turn."""
-    cols = df.columns
-    best = F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(key_col).agg(best.alias("_r")).select("_r.*").select(*cols)
+    """Keep one row per key: the greatest values of `order`, compared in turn, then those of the other columns."""
+    others = [c for c in df.columns if c != key_col and c not in order]
+    best = F.max(F.struct(*order, *others))  # holds each value once
+    return df.groupBy(key_col).agg(best.alias("_r")).select(key_col, "_r.*").select(*df.columns)
 
 
 def judged_landings(docs: DataFrame, source: str) -> DataFrame:

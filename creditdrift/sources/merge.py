@@ -43,12 +43,18 @@ def new_keys(before: DataFrame, batch: DataFrame, key: str, company_col: str = "
 
 
 def changed_companies(before: DataFrame, batch: DataFrame, company_col: str = "cik") -> DataFrame:
-    """Companies with a batch row that is new or differs from the stored row of its key."""
-    cols = before.columns
+    """Companies with a batch row that is new or differs from the stored row of its key.
+
+    Rows are compared by a 128-bit digest of all their columns, which is a
+    fraction of their size.
+    """
     touched = small_side(touched_companies(batch, company_col))
-    old = before.join(touched, company_col, "left_semi").select(*cols)
-    differing = batch.select(*cols).exceptAll(old)
-    return touched_companies(differing, company_col)
+    old = before.join(touched, company_col, "left_semi")
+
+    def digests(df: DataFrame) -> DataFrame:
+        return df.select(company_col, F.unhex(F.md5(F.to_json(F.struct(*before.columns)))).alias("digest"))
+
+    return touched_companies(digests(batch).exceptAll(digests(old)), company_col)
 
 
 def subset_by_tickers(df: DataFrame, tickers: DataFrame) -> DataFrame:

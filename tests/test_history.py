@@ -11,6 +11,7 @@ from creditdrift.operators.ratios import sector_benchmarks
 from creditdrift.operators.staging import restatement_log, stage_facts
 from creditdrift.plans import snapshot as N
 from creditdrift.plans.build import publish_checked
+from creditdrift.sources.merge import changed_companies
 from creditdrift.sources.tables import Warehouse
 
 
@@ -113,3 +114,13 @@ def test_a_ranking_reads_the_trend_window_and_the_newest_quarter(spark):
     )
     kept = sorted((r.cik, r.period_end) for r in ranking_quarters(fct).collect())
     assert kept == [(1, ends[n]) for n in (3, 4, 6, 7, 8, 9, 10, 11, 13)] + [(2, ends[3])]
+
+
+def test_changed_companies_are_found_by_short_digests(spark):
+    """Only company ids and digests are shuffled; a value that went missing or moved to another column counts as a change."""
+    schema = "key string, cik long, a string, b string, val double"
+    before = spark.createDataFrame([("1", 1, "x", None, 1.0), ("2", 2, "x", None, 1.0), ("3", 3, "x", "y", None), ("4", 4, "x", "y", 2.0)], schema)
+    batch = spark.createDataFrame([("1", 1, "x", None, 1.0), ("2", 2, None, "x", 1.0), ("3", 3, "x", "y", 0.0), ("5", 5, "x", "y", 2.0)], schema)
+    changed = changed_companies(before, batch)
+    assert sorted(r.cik for r in changed.collect()) == [2, 3, 5]
+    assert "Exchange hashpartitioning(cik" in (plan := changed._jdf.queryExecution().executedPlan().toString()) and "hashpartitioning(key" not in plan
