@@ -86,7 +86,12 @@ def type_facts(facts: DataFrame) -> DataFrame:
     return _identified(_typed_columns(facts))
 
 
-def latest_restatement(typed: DataFrame) -> DataFrame:
+def dealt_out(df: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
+    """Hash-partition by `columns`, over `tasks` tasks or as many as the session sets."""
+    return df.repartition(*columns) if tasks is None else df.repartition(tasks, *columns)
+
+
+def latest_restatement(typed: DataFrame, tasks: int | None = None) -> DataFrame:
     """Keep the newest version of each (cik, concept, period_start, period_end).
 
     Newest means the greatest `filed`, then the greatest `accn`; value and
@@ -105,7 +110,7 @@ def latest_restatement(typed: DataFrame) -> DataFrame:
         F.col("ticker").desc(),
     )
     return (
-        typed.repartition("cik", "period_end")
+        dealt_out(typed, "cik", "period_end", tasks=tasks)
         .withColumn("_version", F.row_number().over(w))
         .where(F.col("_version") == 1)
         .drop("_version")
@@ -143,9 +148,9 @@ def restatement_log(facts: DataFrame) -> DataFrame:
     )
 
 
-def stage_facts(facts: DataFrame) -> DataFrame:
+def stage_facts(facts: DataFrame, tasks: int | None = None) -> DataFrame:
     """Raw facts to the deduplicated staging table: type, keep the newest, then add what follows from its columns."""
-    return _identified(latest_restatement(_typed_columns(facts)))
+    return _identified(latest_restatement(_typed_columns(facts), tasks))
 
 
 def balance_facts(staged: DataFrame) -> DataFrame:
@@ -168,7 +173,7 @@ def flow_facts(staged: DataFrame) -> DataFrame:
     ).select(*company_columns(staged), "concept", "period_start", "period_end", "duration_days", "val")
 
 
-def by_company(df: DataFrame) -> DataFrame:
+def by_company(df: DataFrame, tasks: int | None = None) -> DataFrame:
     """Hash-partition by company id.
 
     Every later window and aggregate is keyed by cik plus something, so this
@@ -176,4 +181,4 @@ def by_company(df: DataFrame) -> DataFrame:
     company's rows are bounded by its distinct tags and periods rather than by
     how often it re-files.
     """
-    return df.repartition("cik")
+    return dealt_out(df, "cik", tasks=tasks)

@@ -77,7 +77,8 @@ class DatedModel(CreditModel):
     def _versions(self) -> DataFrame:
         """Every version of each figure with the quarter ends at which it was the newest."""
         versions = Window.partitionBy("cik", "concept", "period_start", "period_end").orderBy("filed", "accn", "val", "ticker")
-        restated = S.type_facts(self.facts).withColumn("restated", F.lead("filed").over(versions))
+        typed = S.dealt_out(S.type_facts(self.facts), "cik", "period_end", tasks=self._tasks)
+        restated = typed.withColumn("restated", F.lead("filed").over(versions))
         return self._valid(restated, F.col("filed"), F.col("restated")).drop("restated")
 
     @cached_property

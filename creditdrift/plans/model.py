@@ -23,6 +23,10 @@ from creditdrift.operators import staging as S
 from creditdrift.sources.tables import Warehouse, new_version, read_table
 
 
+#: Facts that a task holds at most, on average.
+TASK_FACTS = 500_000
+
+
 class CreditModel:
     """Derived tables of the credit model, built lazily from companies, facts and filings."""
 
@@ -73,6 +77,12 @@ class CreditModel:
         for path in self.written.values():
             self.warehouse.publish(path)
 
+    @cached_property
+    def _tasks(self) -> int | None:
+        """Tasks to deal the facts out to, where those that the session sets would get too many; else None."""
+        needed = -(-self.facts.count() // TASK_FACTS)
+        return needed if needed > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else None
+
     # staging
     @cached_property
     def stage_companies(self) -> DataFrame:
@@ -84,11 +94,11 @@ class CreditModel:
 
     @cached_property
     def latest_restatement(self) -> DataFrame:
-        return self._keep("latest_restatement", S.stage_facts(self.facts))
+        return self._keep("latest_restatement", S.stage_facts(self.facts, self._tasks))
 
     @cached_property
     def _staged_by_company(self) -> DataFrame:
-        return S.by_company(self.latest_restatement)
+        return S.by_company(self.latest_restatement, self._tasks)
 
     @cached_property
     def balance_facts(self) -> DataFrame:
@@ -106,17 +116,17 @@ class CreditModel:
     # metrics
     @cached_property
     def quarterly_metrics(self) -> DataFrame:
-        quarters = S.by_company(self.discrete_quarters) if self.materialise else self.discrete_quarters
+        quarters = S.by_company(self.discrete_quarters, self._tasks) if self.materialise else self.discrete_quarters
         return self._keep("quarterly_metrics", M.quarterly_metrics(self.balance_facts, quarters, self.t))
 
     @cached_property
     def credit_metrics(self) -> DataFrame:
-        metrics = S.by_company(self.quarterly_metrics) if self.materialise else self.quarterly_metrics
+        metrics = S.by_company(self.quarterly_metrics, self._tasks) if self.materialise else self.quarterly_metrics
         return self._keep("credit_metrics", X.credit_metrics(metrics, self.stage_companies, self.t))
 
     @cached_property
     def _fct_by_company(self) -> DataFrame:
-        return S.by_company(self.credit_metrics) if self.materialise else self.credit_metrics
+        return S.by_company(self.credit_metrics, self._tasks) if self.materialise else self.credit_metrics
 
     @cached_property
     def recent_usable(self) -> DataFrame:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from creditdrift import jobs, schemas
 from creditdrift.operators.ranking import ranking_quarters
 from creditdrift.operators.ratios import sector_benchmarks
 from creditdrift.operators.staging import restatement_log, stage_facts
+from creditdrift.plans import model
 from creditdrift.plans import snapshot as N
 from creditdrift.plans.build import publish_checked
+from creditdrift.plans.model import CreditModel
 from creditdrift.sources.merge import changed_companies
-from creditdrift.sources.tables import Warehouse
+from creditdrift.sources.tables import Warehouse, read_table
 
 
 def test_restatement_log_keeps_changed_figures_only(spark):
@@ -124,3 +127,15 @@ def test_changed_companies_are_found_by_short_digests(spark):
     changed = changed_companies(before, batch)
     assert sorted(r.cik for r in changed.collect()) == [2, 3, 5]
     assert "Exchange hashpartitioning(cik" in (plan := changed._jdf.queryExecution().executedPlan().toString()) and "hashpartitioning(key" not in plan
+
+
+def test_more_facts_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    """However few tasks the session sets, none gets more than its share of the facts."""
+    facts = read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", "facts")
+    few = CreditModel(spark, facts, facts, facts, materialise=False).discrete_quarters
+    monkeypatch.setattr(model, "TASK_FACTS", (facts.count() + 39) // 40)
+    many = CreditModel(spark, facts, facts, facts, materialise=False).discrete_quarters
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    tasks = set(re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan))
+    assert len(tasks) == 1 and 35 <= int(*tasks) <= 40
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect()))
