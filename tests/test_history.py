@@ -139,3 +139,16 @@ def test_more_facts_are_dealt_out_to_more_tasks(spark, monkeypatch):
     tasks = set(re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan))
     assert len(tasks) == 1 and 35 <= int(*tasks) <= 40
     assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_small_partitions_of_facts_are_not_joined_into_large_tasks(spark, monkeypatch):
+    """A session with many partitions leaves facts in tasks of the intended size, too."""
+    facts = read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", "facts")
+    monkeypatch.setattr(model, "TASK_FACTS", (facts.count() + 19) // 20)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        staged = CreditModel(spark, facts, facts, facts, materialise=False).latest_restatement
+        assert 15 <= staged.rdd.getNumPartitions() <= 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
