@@ -30,7 +30,7 @@ from creditdrift.plans import ingest as I
 from creditdrift.plans import retire as E
 from creditdrift.plans import snapshot as N
 from creditdrift.plans.catchup import catch_up
-from creditdrift.plans.model import CreditModel
+from creditdrift.plans.model import CreditModel, MetricsModel
 from creditdrift.sources import landing as L
 from creditdrift.sources import merge as U
 from creditdrift.sources.tables import Warehouse, new_version, read_table, replace_table, warehouse_root
@@ -158,7 +158,7 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_then_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Today's load, then credit metrics updated for the companies it touched and checked against a full rebuild."""
     wh, stored = _own_warehouse(spark), _stored(spark, folder)
-    built = CreditModel(spark, stored.companies, stored.facts, stored.filings, warehouse=wh).credit_metrics
+    built = MetricsModel(spark, stored.companies, stored.facts, stored.filings, warehouse=wh).credit_metrics
     return C.load_and_update(spark, stored, _landing(spark, folder), built, wh)[0]
 
 

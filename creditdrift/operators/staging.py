@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from creditdrift.config import FLOW_TAGS, USED_BALANCE_TAGS
 from creditdrift.functions import company_columns, days_between, iso, key, lenient_date, strict_date
 
+#: Tags that metrics are computed from.
+METRIC_TAGS = USED_BALANCE_TAGS + FLOW_TAGS
+
 STAGED_FACT_COLUMNS = (
     "fact_id",
     "cik",
@@ -103,12 +106,8 @@ def latest_restatement(typed: DataFrame, tasks: int | None = None) -> DataFrame:
     holds many millions of them, too many to sort there.
     """
     identity = ("cik", "concept", "period_start", "period_end")
-    w = Window.partitionBy(*identity).orderBy(
-        F.col("filed").desc(),
-        F.col("accn").desc(),
-        F.col("val").desc(),
-        F.col("ticker").desc(),
-    )
+    newest = [F.col(c).desc() for c in ("filed", "accn", "val", "ticker") if c in typed.columns]
+    w = Window.partitionBy(*identity).orderBy(*newest)
     return (
         dealt_out(typed, "cik", "period_end", tasks=tasks)
         .withColumn("_version", F.row_number().over(w))
@@ -153,6 +152,30 @@ def stage_facts(facts: DataFrame, tasks: int | None = None) -> DataFrame:
     return _identified(latest_restatement(_typed_columns(facts), tasks))
 
 
+def metric_figures(facts: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The newest version of each figure that metrics are computed from, with no more than they read of it.
+
+    `tag` is the place of the figure's tag in METRIC_TAGS: names take a third
+    of what is shuffled. `named_figures` puts them back.
+    """
+    places = F.create_map(*[F.lit(x) for n, tag in enumerate(METRIC_TAGS, 1) for x in (tag, n)])
+    typed = _typed_columns(facts).where(F.col("concept").isin(*METRIC_TAGS)).drop("ticker", "form")
+    numbered = typed.withColumn("concept", F.try_element_at(places, "concept"))
+    return latest_restatement(numbered, tasks).select("cik", F.col("concept").alias("tag"), "period_start", "period_end", "val")
+
+
+def named_figures(figures: DataFrame) -> DataFrame:
+    """`metric_figures` with the columns of staged facts that `balance_facts` and `flow_facts` read."""
+    return figures.select(
+        "cik",
+        F.element_at(F.array(*map(F.lit, METRIC_TAGS)), F.col("tag")).alias("concept"),
+        "period_start",
+        "period_end",
+        (days_between("period_start", "period_end") + F.lit(1)).alias("duration_days"),
+        "val",
+    )
+
+
 def balance_facts(staged: DataFrame) -> DataFrame:
     """Non-negative instants of the fifteen balance tags that feed assets, cash and debt.
 

@@ -18,7 +18,7 @@ from creditdrift.config import DEFAULTS, LOAD_DEFAULTS, LoadSettings, Thresholds
 from creditdrift.functions.joins import small_side
 from creditdrift.operators import quality as Q
 from creditdrift.plans.ingest import Landing, LoadResult, Stored, ingest_run
-from creditdrift.plans.model import CreditModel
+from creditdrift.plans.model import CreditModel, MetricsModel
 from creditdrift.sources import landing as L
 from creditdrift.sources import merge as U
 from creditdrift.sources.tables import Warehouse, new_version
@@ -146,6 +146,7 @@ def updated_credit_metrics(
     facts: DataFrame,
     filings: DataFrame,
     t: Thresholds = DEFAULTS,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Credit metrics with the rows of `touched` companies (cik) built anew from the given tables.
 
@@ -154,7 +155,7 @@ def updated_credit_metrics(
     """
     changed = small_side(touched)
     own_facts = facts.join(changed, "cik", "left_semi")
-    rebuilt = CreditModel(spark, companies, own_facts, filings, t, materialise=False).credit_metrics
+    rebuilt = MetricsModel(spark, companies, own_facts, filings, t, warehouse).credit_metrics
     cols = credit_metrics.columns
     return credit_metrics.join(changed, "cik", "left_anti").select(*cols).unionByName(rebuilt.select(*cols))
 
@@ -179,5 +180,5 @@ def incremental_credit_metrics(
     batch = spark.read.parquet(wh.write(L.flatten_facts(fact_docs, companies, s).select(*facts.columns), "landed/facts"))
     merged = U.merge_upsert(facts, batch, "fact_key")
     touched = spark.read.parquet(wh.write(U.changed_companies(facts, batch), "touched_companies"))
-    updated = updated_credit_metrics(spark, credit_metrics, touched, companies, merged, filings, t)
+    updated = updated_credit_metrics(spark, credit_metrics, touched, companies, merged, filings, t, wh)
     return wh.write_published(updated, "credit_metrics")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditdrift.config import DEFAULTS, LOAD_DEFAULTS, LoadSettings, Thresholds
+from creditdrift.functions.joins import small_side
 from creditdrift.plans.build import BuildResult, daily_refresh, updated_credit_metrics
 from creditdrift.plans.ingest import Landing, LoadResult, Stored, ingest_run
-from creditdrift.plans.model import CreditModel
+from creditdrift.plans.model import MetricsModel
 from creditdrift.sources import merge as U
 from creditdrift.sources.tables import Warehouse
 
@@ -77,13 +78,20 @@ def refresh_and_compare(
 
 def touched_by_load(before: Stored, loaded: LoadResult) -> DataFrame:
     """Companies (cik) with a new or changed fact row, or with an added, changed or removed company row."""
-    facts = U.changed_companies(before.facts.select(*loaded.fact_batch.columns), loaded.fact_batch)
+    facts = U.differing_companies(loaded.facts, before.facts.select(*loaded.facts.columns)).where(F.col("cik").isNotNull())
     old, new = (c.select("cik", "ticker", "name", "subsector") for c in (before.companies, loaded.companies))
     return facts.union(old.exceptAll(new).union(new.exceptAll(old)).select("cik")).distinct()
 
 
 def differing_rows(a: DataFrame, b: DataFrame, keys: tuple[str, ...] = ("quarter_id", "ticker"), tolerance: float = 1e-9) -> int:
-    """Rows of either table that the other lacks or holds with other values; doubles may differ in their last digits."""
+    """Rows of either table that the other lacks or holds with other values; doubles may differ in their last digits.
+
+    Companies whose rows are exactly the same in both are told by their sums;
+    only the rows of the others are shuffled and compared one by one.
+    """
+    apart = small_side(U.differing_companies(a, b.select(*a.columns)).withColumnRenamed("cik", "_apart"))
+    a, b = (df.join(apart, F.col("cik").eqNullSafe(F.col("_apart")), "left_semi") for df in (a, b))
+
     def packed(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*a.columns))).alias(name))  # one row a key, unless repeated
 
@@ -125,10 +133,10 @@ def load_and_update(
     wh = warehouse or Warehouse(spark)
     loaded = ingest_run(spark, stored, landing, wh, s)
     touched = spark.read.parquet(wh.write(touched_by_load(stored, loaded), "touched_companies"))
-    updated = updated_credit_metrics(spark, credit_metrics, touched, loaded.companies, loaded.facts, loaded.filings, t)
+    updated = updated_credit_metrics(spark, credit_metrics, touched, loaded.companies, loaded.facts, loaded.filings, t, wh)
     path = wh.write(updated, "credit_metrics")
     updated = spark.read.parquet(path)
-    rebuilt = CreditModel(spark, loaded.companies, loaded.facts, loaded.filings, t, wh).credit_metrics
+    rebuilt = MetricsModel(spark, loaded.companies, loaded.facts, loaded.filings, t, wh).credit_metrics
     wrong = differing_rows(updated, rebuilt)
     if wrong:
         raise RuntimeError(f"incremental credit metrics differ from a full rebuild in {wrong} quarters; nothing was published")

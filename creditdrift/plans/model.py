@@ -148,3 +148,28 @@ class CreditModel:
     def stress_ranking(self) -> DataFrame:
         ranked = R.with_stress_scores(self.ranking_inputs, self.ranked_apart).select(*R.RANKING_COLUMNS)
         return self._keep("stress_ranking", ranked)
+
+
+class MetricsModel(CreditModel):
+    """The credit model for runs that want the credit metrics alone.
+
+    Facts are shuffled and written with no more than metrics read of them, and
+    all quarters of a company stay in its task until its metrics are complete.
+    """
+
+    @cached_property
+    def _staged_by_company(self) -> DataFrame:
+        figures = self._keep("metric_figures", S.metric_figures(self.facts, self._tasks))
+        return S.named_figures(S.by_company(figures, self._tasks))
+
+    @cached_property
+    def discrete_quarters(self) -> DataFrame:
+        return P.discrete_quarters(self.flow_facts, self.t)
+
+    @cached_property
+    def quarterly_metrics(self) -> DataFrame:
+        return M.quarterly_metrics(self.balance_facts, self.discrete_quarters, self.t)
+
+    @cached_property
+    def credit_metrics(self) -> DataFrame:
+        return self._keep("credit_metrics", X.credit_metrics(self.quarterly_metrics, self.stage_companies, self.t))

@@ -116,12 +116,12 @@ def flatten_facts(docs: DataFrame, companies: DataFrame, s: LoadSettings = LOAD_
     """Raw fact rows from landed company-facts documents, one per fact_key.
 
     Only companies in `companies` load (ticker from there). A repeated
-    fact_key keeps the greatest filed, then the greatest val.
+    fact_key keeps the greatest filed, then the greatest val. Rows are dealt
+    out by company before they get their key, which repeats what they hold.
     """
     obs = parse_fact_observations(docs, s)
     dims = small_side(companies.select(F.col("cik").cast("long").alias("cik"), "ticker"))
     rows = obs.join(dims, "cik", "inner").select(
-        key("cik", "concept", F.col("o.start"), F.col("o.end"), F.col("o.accn")).alias("fact_key"),
         "cik",
         "ticker",
         "concept",
@@ -134,8 +134,9 @@ def flatten_facts(docs: DataFrame, companies: DataFrame, s: LoadSettings = LOAD_
         F.col("o.form").alias("form"),
         F.col("o.filed").alias("filed"),
         F.col("o.frame").alias("frame"),
-    )
-    return one_per_key(rows, "fact_key", FACT_ORDER)
+    ).repartition("cik")
+    fact_key = key("cik", "concept", "period_start", "period_end", "accn").alias("fact_key")
+    return one_per_key(rows.select(fact_key, "*"), "fact_key", FACT_ORDER, "cik")
 
 
 def flatten_filings(docs: DataFrame, companies: DataFrame, s: LoadSettings = LOAD_DEFAULTS) -> DataFrame:
@@ -164,11 +165,14 @@ def flatten_filings(docs: DataFrame, companies: DataFrame, s: LoadSettings = LOA
     return one_per_key(out, "filing_key", FILING_ORDER)
 
 
-def one_per_key(df: DataFrame, key_col: str, order: tuple[str, ...]) -> DataFrame:
-    """Keep one row per key: the greatest values of `order`, compared in turn, then those of the other columns."""
-    others = [c for c in df.columns if c != key_col and c not in order]
-    best = F.max(F.struct(*order, *others))  # holds each value once
-    return df.groupBy(key_col).agg(best.alias("_r")).select(key_col, "_r.*").select(*df.columns)
+def one_per_key(df: DataFrame, key_col: str, order: tuple[str, ...], *part_of_key: str) -> DataFrame:
+    """Keep one row per key: the greatest values of `order`, compared in turn, then those of the other columns.
+
+    Name columns that are a part of the key in `part_of_key` if `df` is dealt out by them: it then stays as it is.
+    """
+    keys = (*part_of_key, key_col)
+    best = F.max(F.struct(*order, *[c for c in df.columns if c not in (*keys, *order)]))  # holds each value once
+    return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, "_r.*").select(*df.columns)
 
 
 def judged_landings(docs: DataFrame, source: str) -> DataFrame:

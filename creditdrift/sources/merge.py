@@ -57,6 +57,25 @@ def changed_companies(before: DataFrame, batch: DataFrame, company_col: str = "c
     return touched_companies(digests(batch).exceptAll(digests(old)), company_col)
 
 
+def differing_companies(a: DataFrame, b: DataFrame, company_col: str = "cik") -> DataFrame:
+    """Companies whose rows are not the same in two versions of a table, repeated rows counted.
+
+    Rows of `a` count up and those of `b` down, and so do the halves of two
+    64-bit hashes of each row. The sums of a company are 0 if its rows are the
+    same, and only sums are shuffled.
+    """
+    values = [x for c in a.columns for x in (F.col(c), F.col(c).isNull())]  # a hash leaves out missing values
+
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        hashes = [F.xxhash64(F.lit(n), *values) for n in (1, 2)]
+        halves = [half for h in hashes for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+        return df.select(company_col, *[(F.lit(sign) * x).alias(c) for c, x in zip(sums, (F.lit(1), *halves))])
+
+    sums = ("_rows", "_high1", "_low1", "_high2", "_low2")
+    summed = signed(a, 1).union(signed(b, -1)).groupBy(company_col).agg(*[F.sum(c).alias(c) for c in sums])
+    return summed.where(" or ".join(f"{c} != 0" for c in sums)).select(company_col)
+
+
 def subset_by_tickers(df: DataFrame, tickers: DataFrame) -> DataFrame:
     """Rows whose ticker is in a ticker list (exact match)."""
     return df.join(small_side(tickers.select("ticker").distinct()), "ticker", "left_semi")

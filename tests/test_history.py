@@ -13,8 +13,9 @@ from creditdrift.operators.staging import restatement_log, stage_facts
 from creditdrift.plans import model
 from creditdrift.plans import snapshot as N
 from creditdrift.plans.build import publish_checked
-from creditdrift.plans.model import CreditModel
-from creditdrift.sources.merge import changed_companies
+from creditdrift.plans.model import CreditModel, MetricsModel
+from creditdrift.sources.landing import flatten_facts
+from creditdrift.sources.merge import changed_companies, differing_companies
 from creditdrift.sources.tables import Warehouse, read_table
 
 
@@ -152,3 +153,28 @@ def test_small_partitions_of_facts_are_not_joined_into_large_tasks(spark, monkey
         assert 15 <= staged.rdd.getNumPartitions() <= 20
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_differing_companies_are_found_by_sums(spark):
+    """Rows that moved, changed, went missing or repeat another number of times count; their order does not."""
+    schema = "cik long, a string, b string, val double"
+    old = [(1, "x", None, 1.0), (1, "y", None, 2.0), (2, "x", None, 1.0), (3, "x", "y", 1.0), (3, "x", "y", 1.0), (4, "x", "y", None), (None, "x", "y", 1.0)]
+    new = [(1, "y", None, 2.0), (1, "x", None, 1.0), (2, None, "x", 1.0), (3, "x", "y", 1.0), (4, "x", "y", 0.0), (None, "x", "y", 1.0), (5, "x", "y", 1.0)]
+    found = differing_companies(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema))
+    assert sorted(r.cik for r in found.collect()) == [2, 3, 4, 5]
+
+
+def test_metrics_alone_read_little_of_each_fact(spark, tmp_path):
+    """The same credit metrics as those of the whole model, from facts without names, forms and accession numbers."""
+    src = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    tables = [read_table(spark, src, t) for t in ("companies", "facts", "filings")]
+    alone = MetricsModel(spark, *tables, warehouse=Warehouse(spark, str(tmp_path)))
+    whole = CreditModel(spark, *tables, materialise=False).credit_metrics
+    assert sorted(map(str, alone.credit_metrics.collect())) == sorted(map(str, whole.collect()))
+    assert spark.read.parquet(alone.written["metric_figures"]).columns == ["cik", "tag", "period_start", "period_end", "val"]
+
+
+def test_landed_facts_are_dealt_out_without_their_key(spark):
+    src = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    plan = flatten_facts(*(read_table(spark, src, t) for t in ("fact_docs", "companies")))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(cik" in plan and "hashpartitioning(fact_key" not in plan
