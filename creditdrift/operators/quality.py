@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from creditdrift.config import DEFAULTS, DERIVATION_DIRECT, DERIVATION_YTD, Thresholds
 from creditdrift.functions import key
 from creditdrift.functions.joins import small_side
+from creditdrift.operators.staging import dealt_out, tasks_for
+
+#: Keys that a task counts at most, on average.
+TASK_KEYS = 500_000
 
 # (table, key columns) of the uniqueness checks.
 UNIQUE_KEYS: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -88,13 +92,17 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Repeated key values with their counts, per uniqueness check.
 
     Single-column checks ignore NULL keys; the three-column check groups
-    NULLs together.
+    NULLs together. Nearly all keys occur once, so counting them before they
+    are dealt out would only fill the memory of the tasks that read them.
     """
     parts = []
     for table, cols in UNIQUE_KEYS:
-        df = tables[table]
+        df = tables[table].select(*cols)
+        tasks = tasks_for(df, TASK_KEYS)
         if len(cols) == 1:
             df = df.where(F.col(cols[0]).isNotNull())
+        if tasks is not None:
+            df = dealt_out(df, *cols, tasks=tasks)
         parts.append(
             df.groupBy(*cols)
             .agg(F.count(F.lit(1)).cast("long").alias("n"))

@@ -94,6 +94,16 @@ def dealt_out(df: DataFrame, *columns: str, tasks: int | None = None) -> DataFra
     return df.repartition(*columns) if tasks is None else df.repartition(tasks, *columns)
 
 
+def tasks_for(df: DataFrame, rows: int) -> int | None:
+    """Tasks to deal `df` out to, for `rows` of its rows each; None, which leaves it to Spark, if there are cores for all of them at once.
+
+    Left to itself, Spark joins small shuffle partitions until each has 64 MB. Facts compress so well that
+    this makes tasks of several million, however many partitions the session sets.
+    """
+    needed = -(-df.count() // rows)
+    return needed if needed > df.sparkSession.sparkContext.defaultParallelism else None
+
+
 def latest_restatement(typed: DataFrame, tasks: int | None = None) -> DataFrame:
     """Keep the newest version of each (cik, concept, period_start, period_end).
 

@@ -79,13 +79,8 @@ class CreditModel:
 
     @cached_property
     def _tasks(self) -> int | None:
-        """Tasks to deal the facts out to; None, which leaves it to Spark, if there are cores for all of them at once.
-
-        Left to itself, Spark joins small shuffle partitions until each has 64 MB. Facts compress so well that
-        this makes tasks of several million, however many partitions the session sets.
-        """
-        needed = -(-self.facts.count() // TASK_FACTS)
-        return needed if needed > self.spark.sparkContext.defaultParallelism else None
+        """Tasks to deal the facts out to, or None to leave it to Spark."""
+        return S.tasks_for(self.facts, TASK_FACTS)
 
     # staging
     @cached_property

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from creditdrift.operators import quality as Q
 
@@ -61,3 +62,17 @@ def test_blocking_checks_fire_on_seeded_damage(spark):
 def test_blocking_checks_silent_on_clean_rows(spark):
     report = Q.quality_report(spark, _tables(spark, False)).collect()
     assert all(r.passed for r in report if r.severity == "error")
+
+
+def test_more_keys_are_counted_by_more_tasks(spark, monkeypatch):
+    """However few tasks the session sets, none counts more than its share of the keys, and no key is split."""
+    keys = spark.range(2000).selectExpr(
+        "id % 1990 cik", "concat('T', id) ticker", "id fact_id", "id filing_key", "id quarter_id", "id % 2 concept", "id % 5 period_end"
+    )
+    tables = dict.fromkeys((table for table, _ in Q.UNIQUE_KEYS), keys)
+    few = Q.check_unique(tables)
+    monkeypatch.setattr(Q, "TASK_KEYS", 50)
+    many = Q.check_unique(tables)
+    assert "hashpartitioning(fact_id" in (plan := many._jdf.queryExecution().executedPlan().toString())
+    assert set(re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan)) == {"40"}
+    assert len(found := many.collect()) == 30 and sorted(found) == sorted(few.collect())
