@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import sys
-from itertools import chain
+from itertools import chain, repeat
 from types import ModuleType
 
 import numpy as np
@@ -72,7 +72,7 @@ class Encoder:
         return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum())), sizes
 
     def _encoded_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """As `_encoded`, for words that start with their only white space: they are encoded as one text."""
+        """As `_encoded`, for words that start with their only space and have no other white space at their ends: they are encoded as one text."""
         ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype=np.uint32)
         starts = np.flatnonzero(self._opens[ids])
         if len(starts) != len(words):
@@ -80,9 +80,9 @@ class Encoder:
         return ids, np.diff(np.append(starts, len(ids)))
 
     def _remember(self, words: list[str]) -> None:
-        plain = [w for w in words if len(w) > 1 and w[0] == " " and w.isprintable()]
-        others = [w for w in words if not (len(w) > 1 and w[0] == " " and w.isprintable())]
-        for kind, encoded in ((plain, self._encoded_together), (others, self._encoded)):
+        alone = {w for w in words if w[:1] != " " or w[1:2].isspace() or w[-1].isspace()}
+        together = [w for w in words if w not in alone]
+        for kind, encoded in ((together, self._encoded_together), (list(alone), self._encoded)):
             for k in range(0, len(kind), 4_000):
                 part = kind[k : k + 4_000]
                 flat, sizes = encoded(part)
@@ -118,9 +118,13 @@ class Encoder:
         words = [" " + names[k >> 1] if k & 1 else names[k >> 1] for k in kinds.tolist()]
         if len(self._slots) + len(words) > self._cache_words:
             self._forget()
-        self._remember([w for w in words if w not in self._slots])
+        found = np.fromiter(map(self._slots.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        missing = np.flatnonzero(found < 0)
+        new = [words[k] for k in missing.tolist()]
+        self._remember(new)
+        found[missing] = np.fromiter(map(self._slots.__getitem__, new), dtype=np.int64, count=len(new))
         slot_of = np.zeros(2 * len(names), dtype=np.int64)
-        slot_of[kinds] = np.fromiter(map(self._slots.__getitem__, words), dtype=np.int64, count=len(words))
+        slot_of[kinds] = found
         self._batches[slot_of[kinds]] += 1
         slots = slot_of[codes]
         sizes = self._sizes[slots]

@@ -57,3 +57,17 @@ def test_forgetting_words_changes_no_ids(tokenizer_file):
         ids, counts = small.encode(pa.array(texts))
         want = [plain.encode(t, add_special_tokens=False).ids for t in texts]
         assert ids.tolist() == sum(want, []) and counts.tolist() == [len(w) for w in want]
+
+
+def test_words_with_line_breaks_are_encoded_together(tokenizer_file):
+    """Only words at the start of a text, or with white space at their ends, are encoded one by one."""
+    from tokenizers import Tokenizer
+
+    plain, fast, alone = Tokenizer.from_file(tokenizer_file), tokens.Encoder(tokenizer_file), []
+    one_by_one = fast._encoded
+    fast._encoded = lambda words: alone.extend(words) or one_by_one(words)
+    texts = ["First line.\nSecond\tline,\r\n\nthird\x00 line\n ends", "Other\u00a0text \x1fwith\u2028odd ends\n", "a \u0301b it's \n", "", None]
+    ids, counts = fast.encode(pa.array(texts))
+    want = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(want, []) and counts.tolist() == [len(w) for w in want]
+    assert " line.\nSecond\tline,\r\n\nthird\x00" not in alone and not any(w[:1] == " " and w.strip() == w[1:] for w in alone)
