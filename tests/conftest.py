@@ -31,6 +31,9 @@ def spark():
         .appName("creditdrift-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        # Hundreds of tests share this session: it keeps few plans of finished queries, and has room for them.
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
